@@ -32,6 +32,7 @@ from starvault.operators.contracts import (
     row_rules,
 )
 from starvault.schemas import TableSpec
+from starvault.sinks import files
 
 
 class Warehouse:
@@ -51,7 +52,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -60,10 +61,12 @@ class Warehouse:
         """The table if it holds data, registering an existing folder on first use."""
         if self.exists(name):
             return self.table(name)
+        if not files.exists(self.spark, self.path(name)):
+            return None
         try:
             df = self.spark.read.format(self.format).load(self.path(name))
         except AnalysisException:
-            return None
+            return None  # an empty folder holds no table yet
         self._register(name, self.path(name))
         return df
 
