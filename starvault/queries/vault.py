@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starvault.config import DEFAULT_LOAD_TS, DEFAULT_SOURCE
 from starvault.functions.hashing import hub_hash
 from starvault.jobs import vault_load
+from starvault.jobs.star_refresh import StarRefresh
+from starvault.jobs.vault_marts import build_vault_marts, reconcile
 from starvault.operators.mapping import project_columns, with_audit_columns
 from starvault.operators.snapshots import (
     conform_snapshot,
@@ -33,6 +35,7 @@ from starvault.plans.vault_model import (
     SATELLITES,
     VAULT_TARGETS,
 )
+from starvault.queries import star as _star
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
 from starvault.schemas import CUSTOMER_ATTRIBUTES
 from starvault.sinks.warehouse import Warehouse
@@ -209,6 +212,26 @@ def job_vault_full_load(spark: SparkSession, root: str, load_ts: _dt.datetime =
     return spark.createDataFrame([(n, result[n]) for n in VAULT_TARGETS], "table_name string, rows_added bigint")
 
 
+def job_vault_marts(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load the vault, rebuild the fact and the three marts from it; return the customer mart."""
+    vault_wh = scratch_warehouse(spark, "vault")
+    vault_load.raise_failures(vault_load.full_load(spark, StoreSources(spark, root), vault_wh, load_ts))
+    mart_wh = scratch_warehouse(spark, "vault_marts")
+    build_vault_marts(vault_wh, mart_wh, load_ts)
+    return mart_wh.table("mart_sales_by_customer")
+
+
+def star_vault_reconcile(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Star marts against vault marts over the same tables: counts and one-sided rows."""
+    src = StoreSources(spark, root)
+    star = StarRefresh(spark, src, scratch_warehouse(spark, "star"), load_ts)
+    vault_wh = scratch_warehouse(spark, "vault")
+    vault_load.raise_failures(vault_load.full_load(spark, src, vault_wh, load_ts))
+    mart_wh = scratch_warehouse(spark, "vault_marts")
+    build_vault_marts(vault_wh, mart_wh, load_ts)
+    return reconcile(spark, star, mart_wh)
+
+
 def project_column_mapping(
     spark: SparkSession, root: str, mapping: list[tuple[str, str]] | None = None
 ) -> DataFrame:
@@ -412,3 +435,16 @@ PROJECT_COLUMN_MAPPING_SQL = "SELECT artist_id, name FROM artist"
 
 AUDIT_COLUMNS_SQL = f"SELECT *, {LOAD_TS_SQL} AS load_dt, '{DEFAULT_SOURCE}' AS source FROM invoice"
 
+
+STAR_VAULT_RECONCILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, COUNT(*) AS rows_star, COUNT(*) AS rows_vault, "
+    f"CAST(0 AS BIGINT) AS rows_only_star, CAST(0 AS BIGINT) AS rows_only_vault FROM ({sql})"
+    for name, sql in [
+        ("mart_sales_by_customer", _star.MART_SALES_BY_CUSTOMER_SQL),
+        ("mart_sales_by_artist", _star.MART_SALES_BY_ARTIST_SQL),
+        ("mart_sales_by_employee", _star.MART_SALES_BY_EMPLOYEE_SQL),
+    ]
+)
+
+# The vault's customer mart equals the star's over the same tables.
+JOB_VAULT_MARTS_SQL = _star.MART_SALES_BY_CUSTOMER_SQL
