@@ -17,9 +17,11 @@ from starvault.config import DEFAULT_LOAD_TS
 from starvault.jobs.star_refresh import StarRefresh
 from starvault.jobs.star_refresh import fact_revenue_reconcile as _reconcile
 from starvault.operators.contracts import violations
+from starvault.operators.hierarchy import reporting_chain
 from starvault.plans import star
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
 from starvault.schemas import STAR_SPECS
+from starvault.session import shared_root
 from starvault.sinks.warehouse import Warehouse
 from starvault.sources.store import StoreSources
 
@@ -91,6 +93,12 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's chain of managers up to the top manager, with its depth."""
+    shared_root(spark)  # checkpoints of the iteration go to the shared folder
+    return reporting_chain(StoreSources(spark, root)["employee"])
+
+
 def job_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all eleven star targets; one row per target with its published row count."""
     return _refresh(spark, root, "star_refresh").run()
@@ -272,3 +280,29 @@ UNION ALL SELECT 'mart_sales_by_customer', COUNT(*) FROM ({MART_SALES_BY_CUSTOME
 UNION ALL SELECT 'mart_sales_by_artist', COUNT(*) FROM ({MART_SALES_BY_ARTIST_SQL})
 UNION ALL SELECT 'mart_sales_by_employee', COUNT(*) FROM ({MART_SALES_BY_EMPLOYEE_SQL})
 """
+
+# Walk up the managers one step at a time; stop a walk when it revisits an employee.
+EMPLOYEE_REPORTING_CHAIN_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT employee_id, reports_to FROM employee WHERE employee_id IS NOT NULL),
+p AS (
+  SELECT e.employee_id, MAX(m.employee_id) AS parent
+  FROM e LEFT JOIN (SELECT DISTINCT employee_id FROM e) m ON m.employee_id = e.reports_to
+  GROUP BY e.employee_id
+),
+walk(employee_id, cur, chain, cyc) AS (
+  SELECT employee_id, parent,
+         CASE WHEN parent IS NULL THEN CAST([] AS BIGINT[]) ELSE [parent] END,
+         COALESCE(parent = employee_id, false)
+  FROM p
+  UNION ALL
+  SELECT w.employee_id, p.parent, list_append(w.chain, p.parent),
+         list_contains(w.chain, p.parent) OR p.parent = w.employee_id
+  FROM walk w JOIN p ON p.employee_id = w.cur
+  WHERE p.parent IS NOT NULL AND NOT w.cyc
+)
+SELECT employee_id,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE COALESCE(arg_max(cur, len(chain)), employee_id) END AS top_manager_id,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE CAST(max(len(chain)) AS INTEGER) END AS depth,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(chain, len(chain)) END AS chain
+FROM walk GROUP BY employee_id
+"""
