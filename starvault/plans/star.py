@@ -97,7 +97,7 @@ def dim_date(
     )
 
 
-def _invoices_with_representative(invoice: DataFrame, customer: DataFrame) -> DataFrame:
+def invoices_with_representative(invoice: DataFrame, customer: DataFrame) -> DataFrame:
     """Each invoice with its customer's current representative (invoices of unknown
     customers drop out)."""
     return invoice.select("invoice_id", "customer_id", "invoice_date").join(
@@ -106,7 +106,7 @@ def _invoices_with_representative(invoice: DataFrame, customer: DataFrame) -> Da
     )
 
 
-def _tracks_with_artist(track: DataFrame, album: DataFrame) -> DataFrame:
+def tracks_with_artist(track: DataFrame, album: DataFrame) -> DataFrame:
     """Each track with its album's artist (tracks without a known album drop out)."""
     return track.select("track_id", "album_id").join(album.select("album_id", "artist_id"), "album_id")
 
@@ -128,8 +128,8 @@ def fact_sales(
     ``total_amount`` is the exact product of the line's price and quantity.
     """
     lines = invoice_line.select("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity")
-    enriched = lines.join(_invoices_with_representative(invoice, customer), "invoice_id").join(
-        _tracks_with_artist(track, album), "track_id"
+    enriched = lines.join(invoices_with_representative(invoice, customer), "invoice_id").join(
+        tracks_with_artist(track, album), "track_id"
     )
     return enriched.select(
         F.col("invoice_line_id").alias("sale_id"),

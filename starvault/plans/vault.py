@@ -223,11 +223,18 @@ def refuse_stale(batch_versions: DataFrame, existing: DataFrame | None, name: st
         )
 
 
-def load_satellite(wh: Warehouse, spec: SatSpec, batch: DataFrame, source: str) -> int:
-    """Append new versions; return rows added."""
+def load_satellite(
+    wh: Warehouse, spec: SatSpec, batch: DataFrame, source: str, refuse_older: bool = True
+) -> int:
+    """Append new versions; return rows added.
+
+    With ``refuse_older`` a batch older than the table's newest load is an error; without
+    it (streams, where late rows are expected) such rows simply add nothing.
+    """
     versions = satellite_rows(batch, spec)
     existing = wh.read_or_none(spec.name)
-    refuse_stale(versions, existing, spec.name)
+    if refuse_older:
+        refuse_stale(versions, existing, spec.name)
     attr_names = list(spec.attributes) + [a for a, _ in spec.empty_attributes]
     rows = satellite_changes(versions, spec, existing).select(
         *spec.identity, *attr_names, "hash_diff", "load_dt", F.lit(source).alias("source")
