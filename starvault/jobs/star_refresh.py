@@ -11,6 +11,8 @@ already published stay published.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,8 @@ class StarRefresh:
         self.calendar = (calendar_start, calendar_end)
         self.analyze = analyze
         self.published: dict[str, int] = {}
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     # -- candidates --------------------------------------------------------------------
 
@@ -83,6 +87,8 @@ class StarRefresh:
             return star.fact_sales(
                 s["invoice_line"], s["invoice"], s["track"], s["album"], s["store_customer"], ts
             )
+        if name.startswith("mart_sales_by_artist"):
+            self.ensure(["fact_sales", "dim_track", "dim_genre"])
         fact = self.table("fact_sales")
         if name == "mart_sales_by_customer":
             return marts.sales_by_customer(fact, s["store_customer"])
@@ -101,24 +107,44 @@ class StarRefresh:
     # -- publishing --------------------------------------------------------------------
 
     def publish(self, name: str) -> int:
-        if name not in self.published:
-            self.published[name] = self.wh.publish(
-                self.candidate(name),
-                schemas.STAR_SPECS[name],
-                analyze=self.analyze,
-                sort_by=_SORT_KEYS.get(name),
-            )
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:  # a target is built once even when several threads ask for it
+            if name not in self.published:
+                self.published[name] = self.wh.publish(
+                    self.candidate(name),
+                    schemas.STAR_SPECS[name],
+                    analyze=self.analyze,
+                    sort_by=_SORT_KEYS.get(name),
+                )
         return self.published[name]
 
+    def ensure(self, names: list[str], parallelism: int = 4) -> None:
+        """Publish independent targets together, so their jobs share the cluster."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for future in [pool.submit(self.publish, n) for n in names]:
+                future.result()
+
     def table(self, name: str) -> DataFrame:
         self.publish(name)
         return self.wh.table(name)
 
-    def run(self, targets: list[str] | None = None) -> DataFrame:
-        """Publish every target in order; one row per target with its published rows."""
+    def run(self, targets: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+        """Publish every target; one row per target with its published rows.
+
+        Dimensions are independent of each other, and so are the marts once the fact is
+        published, so each group is submitted together and shares the cluster. A target
+        that fails validation raises after its group has finished; the targets already
+        published stay published.
+        """
         targets = targets or STAR_TARGETS
-        for name in targets:
-            self.publish(name)
+        groups = [
+            [t for t in targets if t.startswith("dim_")],
+            [t for t in targets if t == "fact_sales"],
+            [t for t in targets if t.startswith("mart_")],
+        ]
+        for group in groups:
+            self.ensure(group, parallelism)
         return self.spark.createDataFrame(
             [(n, self.published[n]) for n in targets], "table_name string, rows bigint"
         )

@@ -27,18 +27,23 @@ from starvault.sources.store import StoreSources
 PARALLEL_TARGETS = 8
 
 
-def _batch(df: DataFrame, load_ts: _dt.datetime) -> DataFrame:
+def batch_at(df: DataFrame, load_ts: _dt.datetime) -> DataFrame:
     return df.withColumn("load_dt", F.lit(as_utc(load_ts)).cast("timestamp"))
 
 
-def load_target(wh: Warehouse, name: str, batch: DataFrame, source: str = DEFAULT_SOURCE) -> int:
-    """Load one vault table incrementally from a batch; return rows added."""
+def load_target(
+    wh: Warehouse, name: str, batch: DataFrame, source: str = DEFAULT_SOURCE, single_date: bool = False
+) -> int:
+    """Load one vault table incrementally from a batch; return rows added.
+
+    ``single_date`` tells the loaders that every row of the batch has the same load date.
+    """
     if name in HUB_BY_NAME:
         return vault.load_hub(wh, HUB_BY_NAME[name], batch, source)
     if name in LINK_BY_NAME:
         return vault.load_link(wh, LINK_BY_NAME[name], batch, source)
     if name in SAT_BY_NAME:
-        return vault.load_satellite(wh, SAT_BY_NAME[name], batch, source)
+        return vault.load_satellite(wh, SAT_BY_NAME[name], batch, source, single_date=single_date)
     raise ValueError(f"unknown vault table {name!r}")
 
 
@@ -70,7 +75,7 @@ def full_load(
     result: dict[str, int | BaseException | None] = {}
 
     def job(name: str, table: str):
-        return lambda: load_target(wh, name, _batch(sources.raw(table), load_ts), source)
+        return lambda: load_target(wh, name, batch_at(sources.raw(table), load_ts), source, single_date=True)
 
     for phase in (HUBS, LINKS + SATELLITES):
         jobs = []
@@ -143,9 +148,9 @@ def load_entity_day(
         .agg(F.max_by(F.struct(*[c for c in ordered if c != ent.business_key]), F.col("extracted_at")).alias("_s"))
         .select(ent.business_key, "_s.*")
     )
-    batch = _batch(latest, load_ts)
-    hub_added = load_target(wh, ent.hub, batch, source)
-    sat_added = load_target(wh, ent.satellite, batch, source)
+    batch = batch_at(latest, load_ts)
+    hub_added = load_target(wh, ent.hub, batch, source, single_date=True)
+    sat_added = load_target(wh, ent.satellite, batch, source, single_date=True)
     return [(ent.hub, hub_added), (ent.satellite, sat_added)]
 
 

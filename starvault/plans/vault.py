@@ -158,11 +158,13 @@ def load_link(wh: Warehouse, spec: LinkSpec, batch: DataFrame, source: str) -> i
 # --------------------------------------------------------------------------------------
 
 
-def satellite_rows(batch: DataFrame, spec: SatSpec) -> DataFrame:
+def satellite_rows(batch: DataFrame, spec: SatSpec, single_date: bool = False) -> DataFrame:
     """The batch's versions before change detection: one per identity and load date.
 
     If one identity has several different rows on one load date, the one with the
-    greatest ``hash_diff`` is kept, so the choice is repeatable.
+    greatest ``hash_diff`` is kept, so the choice is repeatable. A batch of one load
+    date is grouped by identity alone, so the comparison with stored versions (also by
+    identity) needs no further shuffle.
     """
     types = {f.name: f.dataType for f in batch.schema.fields}
     attrs = [F.col(a) for a in spec.attributes] + [
@@ -182,15 +184,18 @@ def satellite_rows(batch: DataFrame, spec: SatSpec) -> DataFrame:
         composite_hash(texts).alias("hash_diff"),
         "load_dt",
     )
-    best = F.max_by(F.struct(*attr_names, "hash_diff"), F.col("hash_diff")).alias("_v")
+    best = F.max_by(F.struct(*attr_names, "hash_diff", "load_dt"), F.col("hash_diff")).alias("_v")
+    grouping = spec.identity if single_date else [*spec.identity, "load_dt"]
     return (
-        staged.groupBy(*spec.identity, "load_dt")
+        staged.groupBy(*grouping)
         .agg(best)
-        .select(*spec.identity, *[F.col(f"_v.{a}").alias(a) for a in attr_names], "_v.hash_diff", "load_dt")
+        .select(*spec.identity, *[F.col(f"_v.{a}").alias(a) for a in attr_names], "_v.hash_diff", "_v.load_dt")
     )
 
 
-def satellite_changes(versions: DataFrame, spec: SatSpec, existing: DataFrame | None) -> DataFrame:
+def satellite_changes(
+    versions: DataFrame, spec: SatSpec, existing: DataFrame | None, single_date: bool = False
+) -> DataFrame:
     """Versions whose hash differs from the identity's previous version."""
     ident = spec.identity
     if existing is not None:
@@ -202,9 +207,11 @@ def satellite_changes(versions: DataFrame, spec: SatSpec, existing: DataFrame |
         )
     else:
         versions = versions.withColumn("_last_hash", F.lit(None).cast("string"))
-    # Per identity the batch holds one row per load date: a handful of rows, never a hot group.
-    w = Window.partitionBy(*ident).orderBy("load_dt")
-    previous = F.coalesce(F.lag("hash_diff").over(w), F.col("_last_hash"))
+    if single_date:
+        previous = F.col("_last_hash")
+    else:
+        # Per identity the batch holds one row per load date: a handful of rows, never a hot group.
+        previous = F.coalesce(F.lag("hash_diff").over(Window.partitionBy(*ident).orderBy("load_dt")), F.col("_last_hash"))
     return versions.withColumn("_prev", previous).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff"))
     )
@@ -224,19 +231,26 @@ def refuse_stale(batch_versions: DataFrame, existing: DataFrame | None, name: st
 
 
 def load_satellite(
-    wh: Warehouse, spec: SatSpec, batch: DataFrame, source: str, refuse_older: bool = True
+    wh: Warehouse,
+    spec: SatSpec,
+    batch: DataFrame,
+    source: str,
+    refuse_older: bool = True,
+    single_date: bool = False,
 ) -> int:
     """Append new versions; return rows added.
 
     With ``refuse_older`` a batch older than the table's newest load is an error; without
-    it (streams, where late rows are expected) such rows simply add nothing.
+    it (streams, where late rows are expected) such rows simply add nothing. Callers
+    whose batch carries one load date for every row say so with ``single_date``, which
+    spares the per-identity ordering.
     """
-    versions = satellite_rows(batch, spec)
+    versions = satellite_rows(batch, spec, single_date)
     existing = wh.read_or_none(spec.name)
     if refuse_older:
         refuse_stale(versions, existing, spec.name)
     attr_names = list(spec.attributes) + [a for a, _ in spec.empty_attributes]
-    rows = satellite_changes(versions, spec, existing).select(
+    rows = satellite_changes(versions, spec, existing, single_date).select(
         *spec.identity, *attr_names, "hash_diff", "load_dt", F.lit(source).alias("source")
     )
     return wh.append(rows, spec.name)

@@ -58,7 +58,7 @@ def _one_table(name: str):
         wh = scratch_warehouse(spark, name)
         src = StoreSources(spark, root)
         table = _source_table(name)
-        vault_load.load_target(wh, name, vault_load._batch(src.raw(table), load_ts), source)
+        vault_load.load_target(wh, name, vault_load.batch_at(src.raw(table), load_ts), source, single_date=True)
         return wh.table(name)
 
     run.__name__ = name

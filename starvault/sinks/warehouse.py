@@ -100,11 +100,11 @@ class Warehouse:
         metrics = [F.count(F.lit(1)).alias("rows")] + [
             r.metric.alias(f"r{i}") for i, r in enumerate(rules)
         ]
-        if sort_by:
-            # Range-partitioned, sorted files give tight min/max statistics per file. The
-            # range sampling is a job of its own, so metrics are observed after it.
-            candidate = candidate.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         rows = conform(candidate.observe(obs, *metrics), spec)
+        if sort_by:
+            # Each write task sorts its own rows (no extra shuffle), so every file carries
+            # tight min/max statistics on the sort keys for pruning lookups.
+            rows = rows.sortWithinPartitions(*sort_by)
         rows.write.format(self.format).mode("errorifexists").save(location)
 
         observed = obs.get
@@ -122,7 +122,7 @@ class Warehouse:
         else:
             self._register(name, location)
         if analyze:
-            self.analyze(name)
+            self.analyze(name, list(spec.key) + [c for c in (sort_by or []) if c not in spec.key])
         return int(observed["rows"])
 
     # -- append ------------------------------------------------------------------------
@@ -141,6 +141,14 @@ class Warehouse:
 
     # -- statistics --------------------------------------------------------------------
 
-    def analyze(self, name: str) -> None:
-        """Table and column statistics for the cost model (sizes, distinct counts, ranges)."""
-        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+    def analyze(self, name: str, columns: list[str] | None = None) -> None:
+        """Statistics for the cost model: table size and row count, and distinct counts,
+        ranges and NULLs of ``columns`` (the keys joins and lookups use), or of every
+        column when ``columns`` is None."""
+        if columns is None:
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+        elif columns:
+            cols = ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR COLUMNS {cols}")
+        else:
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS")
