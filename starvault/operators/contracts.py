@@ -9,7 +9,8 @@ Rules come from a :class:`~starvault.schemas.TableSpec`:
 
 Row rules are plain aggregate expressions, so they can be evaluated either as one
 ``agg`` over a candidate DataFrame (:func:`violations`) or as metrics observed while
-the candidate is being written (:func:`row_rule_metrics`), which costs no extra pass.
+the candidate is being written (:func:`row_rules` as observed metrics), which costs no
+extra pass.
 The key rule needs a grouping of the key columns only.
 """
 
@@ -86,32 +87,30 @@ def duplicate_key_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def violations(df: DataFrame, spec: TableSpec, table_name: str | None = None) -> DataFrame:
-    """Report ``(table_name, rule, column_name, violations)``, one row per rule, zeros kept."""
+    """Report ``(table_name, rule, column_name, violations)``, one row per rule, zeros kept.
+
+    One pass over ``df``: rows are grouped by key with per-key partial counts of every
+    row rule (pre-aggregated before the shuffle), then the groups are summed, so a
+    candidate built by joins is computed once.
+    """
     name = table_name or spec.name
     rules = row_rules(spec, df)
-    parts: list[DataFrame] = []
+    partial = [r.metric.alias(f"r{i}") for i, r in enumerate(rules)]
     if spec.key:
-        parts.append(
-            duplicate_key_rows(df, spec.key).select(
-                F.lit(name).alias("table_name"),
-                F.lit("primary_key").alias("rule"),
-                F.lit(",".join(spec.key)).alias("column_name"),
-                F.col("n").alias("violations"),
-            )
-        )
-    if rules:
-        counts = df.agg(*[r.metric.alias(f"r{i}") for i, r in enumerate(rules)])
-        stacked = ", ".join(
-            f"'{r.rule}', '{r.column}', CAST(r{i} AS BIGINT)" for i, r in enumerate(rules)
-        )
-        parts.append(
-            counts.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule, column_name, violations)")
-            .select(F.lit(name).alias("table_name"), "rule", "column_name", "violations")
+        per_key = df.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"), *partial)
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("pk"),
+            *[F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}") for i in range(len(rules))],
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        entries = [("primary_key", ",".join(spec.key), "pk")]
+    else:
+        totals = df.agg(*partial)
+        entries = []
+    entries += [(r.rule, r.column, f"r{i}") for i, r in enumerate(rules)]
+    stacked = ", ".join(f"'{rule}', '{col}', CAST({ref} AS BIGINT)" for rule, col, ref in entries)
+    return totals.selectExpr(f"stack({len(entries)}, {stacked}) AS (rule, column_name, violations)").select(
+        F.lit(name).alias("table_name"), "rule", "column_name", "violations"
+    )
 
 
 def raise_if_violated(spark: SparkSession, report: DataFrame) -> None:

@@ -27,6 +27,7 @@ CASES = {
     ),
     "fact_revenue_reconcile": (star.fact_revenue_reconcile, star.FACT_REVENUE_RECONCILE_SQL),
     "job_star_refresh": (star.job_star_refresh, star.JOB_STAR_REFRESH_SQL),
+    "contract_violations": (star.contract_violations, star.CONTRACT_VIOLATIONS_SQL),
     "employee_reporting_chain": (star.employee_reporting_chain, star.EMPLOYEE_REPORTING_CHAIN_SQL),
     **{name: (getattr(vault, name), sql) for name, sql in vault.VAULT_TABLE_SQL.items()},
     "vault_hash_key": (vault.vault_hash_key, vault.VAULT_HASH_KEY_SQL),
@@ -72,7 +73,7 @@ def test_query_equals_sql(spark, tables_dir, name):
 ODD_CASES = [
     "vault_hub_incremental", "vault_sat_history", "vault_link_incremental", "dedup_business_key",
     "bronze_snapshot_diff", "hub_customer", "link_genre_track", "sat_playlist", "sat_invoice_line",
-    "employee_reporting_chain", "sat_customer_as_of", "job_customer_history_replay",
+    "employee_reporting_chain", "sat_customer_as_of", "job_customer_history_replay", "contract_violations",
 ]
 
 
