@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starvault.functions.hashing import composite_hash, field_text, hub_hash
+from starvault.plans.lookups import broadcast_if_small
 from starvault.sinks.warehouse import Warehouse
 
 
@@ -103,12 +104,28 @@ def hub_rows(batch: DataFrame, spec: HubSpec, source: str) -> DataFrame:
     )
 
 
-def load_hub(wh: Warehouse, spec: HubSpec, batch: DataFrame, source: str) -> int:
+def _unseen(rows: DataFrame, existing: DataFrame, key: list[str], probe_small: bool) -> DataFrame:
+    """``rows`` whose key ``existing`` does not hold.
+
+    With ``probe_small`` a batch whose keys are counted and found small is matched by
+    broadcasting its keys into the scan of ``existing``, so the stored table is never
+    shuffled; otherwise (or beyond the bound) one shuffle anti-join.
+    """
+    stored = existing.select(*key)
+    if probe_small:
+        small = broadcast_if_small(rows.select(*key))
+        if small is not None:
+            known = stored.join(small, key, "left_semi")
+            return rows.join(known, key, "left_anti")
+    return rows.join(stored, key, "left_anti")
+
+
+def load_hub(wh: Warehouse, spec: HubSpec, batch: DataFrame, source: str, probe_small: bool = False) -> int:
     """Append the batch's keys that the hub does not hold yet; return rows added."""
     rows = hub_rows(batch, spec, source)
     existing = wh.read_or_none(spec.name)
     if existing is not None:
-        rows = rows.join(existing.select(spec.key), spec.key, "left_anti")
+        rows = _unseen(rows, existing, [spec.key], probe_small)
     return wh.append(rows, spec.name)
 
 
@@ -144,12 +161,12 @@ def link_rows(batch: DataFrame, spec: LinkSpec, source: str) -> DataFrame:
     )
 
 
-def load_link(wh: Warehouse, spec: LinkSpec, batch: DataFrame, source: str) -> int:
+def load_link(wh: Warehouse, spec: LinkSpec, batch: DataFrame, source: str, probe_small: bool = False) -> int:
     """Append the batch's pairs that the link does not hold yet; return rows added."""
     rows = link_rows(batch, spec, source)
     existing = wh.read_or_none(spec.name)
     if existing is not None:
-        rows = rows.join(existing.select(spec.hk), spec.hk, "left_anti")
+        rows = _unseen(rows, existing, [spec.hk], probe_small)
     return wh.append(rows, spec.name)
 
 
@@ -237,18 +254,24 @@ def load_satellite(
     source: str,
     refuse_older: bool = True,
     single_date: bool = False,
+    probe_small: bool = False,
 ) -> int:
     """Append new versions; return rows added.
 
     With ``refuse_older`` a batch older than the table's newest load is an error; without
     it (streams, where late rows are expected) such rows simply add nothing. Callers
     whose batch carries one load date for every row say so with ``single_date``, which
-    spares the per-identity ordering.
+    spares the per-identity ordering. With ``probe_small`` the stored versions are read
+    only for the batch's identities when those are proven few (see :func:`_unseen`).
     """
     versions = satellite_rows(batch, spec, single_date)
     existing = wh.read_or_none(spec.name)
     if refuse_older:
         refuse_stale(versions, existing, spec.name)
+    if existing is not None and probe_small:
+        small = broadcast_if_small(versions.select(*spec.identity).distinct())
+        if small is not None:
+            existing = existing.join(small, spec.identity, "left_semi")
     attr_names = list(spec.attributes) + [a for a, _ in spec.empty_attributes]
     rows = satellite_changes(versions, spec, existing, single_date).select(
         *spec.identity, *attr_names, "hash_diff", "load_dt", F.lit(source).alias("source")

@@ -1,46 +1,61 @@
 """The sales fact, maintained as invoice lines arrive.
 
-Each micro-batch of lines is joined to the invoices (with their customers' current
-representatives) and tracks (with their albums' artists) as they stand, typed like the
-batch fact, and appended to a Parquet sink. The file sink and the checkpoint together
-make each batch land exactly once: a restart resumes after the last committed batch
-and neither loses nor repeats lines. ``created_at`` is the batch's time.
+Each micro-batch of lines is enriched from the invoices (with their customers' current
+representatives) and tracks (with their albums' artists) as they stand, typed and checked
+like the batch fact, and written to the fact folder. Two things keep this cheap and exact
+at scale:
+
+* the lookup tables are read only for the keys the batch names: the batch's distinct keys
+  are counted and, when small, broadcast into the scan of each lookup table, so the large
+  tables are filtered where they are read and never shuffled per batch;
+* each batch is written to its own folder, ``batch=<id>``, replaced if the batch is run
+  again after a failure, so a restart from the checkpoint neither loses nor repeats lines.
+
+``created_at`` is the time the batch was written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starvault.plans.star import invoices_with_representative, tracks_with_artist
+from starvault.plans import star
+from starvault.plans.lookups import restrict_to_keys
 from starvault.schemas import FACT_SALES
 from starvault.sources.store import StoreSources
 from starvault.streaming.checks import strictly_conformed
 
+BATCH_COLUMN = "batch"
 
-def fact_rows(lines: DataFrame, sources: StoreSources) -> DataFrame:
-    """Fact rows of a (streaming) DataFrame of invoice lines."""
-    enriched = lines.select("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity").join(
-        invoices_with_representative(sources["invoice"], sources["store_customer"]), "invoice_id"
-    ).join(tracks_with_artist(sources["track"], sources["album"]), "track_id")
-    candidate = enriched.select(
-        F.col("invoice_line_id").alias("sale_id"),
-        "invoice_id",
-        "employee_id",
-        "customer_id",
-        "track_id",
-        "artist_id",
-        "album_id",
-        F.col("invoice_date").cast("date").alias("invoice_date"),
-        "unit_price",
-        "quantity",
-        (F.col("unit_price") * F.col("quantity")).alias("total_amount"),
-        F.current_timestamp().alias("created_at"),
+
+def fact_rows(lines: DataFrame, sources: StoreSources, created_at: _dt.datetime) -> DataFrame:
+    """Fact rows of one batch of invoice lines, looking up only the keys it names."""
+    invoices = restrict_to_keys(sources["invoice"], lines.select("invoice_id").distinct(), ["invoice_id"])
+    customers = restrict_to_keys(
+        sources["store_customer"], invoices.select("customer_id").distinct(), ["customer_id"]
     )
+    tracks = restrict_to_keys(sources["track"], lines.select("track_id").distinct(), ["track_id"])
+    albums = restrict_to_keys(sources["album"], tracks.select("album_id").distinct(), ["album_id"])
+    candidate = star.fact_sales(lines, invoices, tracks, albums, customers, created_at)
     return strictly_conformed(candidate, FACT_SALES)
 
 
+def write_batch(lines: DataFrame, batch_id: int, sources: StoreSources, sink_path: str) -> None:
+    lines = lines.persist()
+    try:
+        rows = fact_rows(lines, sources, _dt.datetime.now(_dt.timezone.utc))
+        rows.write.mode("overwrite").parquet(f"{sink_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    finally:
+        lines.unpersist()
+
+
+def read_fact(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The fact rows written so far (the batch folders without their batch number)."""
+    return spark.read.parquet(sink_path).drop(BATCH_COLUMN)
+
+
 def start(
     lines: DataFrame,
     sources: StoreSources,
@@ -50,12 +65,8 @@ def start(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has arrived and stops."""
-    writer = (
-        fact_rows(lines, sources)
-        .writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, batch_id, sources, sink_path)
+    ).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

@@ -126,3 +126,17 @@ def test_snapshot_day_filter_reaches_the_scan(spark, tables_dir):
     snap = spark.read.parquet(f"{tables_dir}/sf0.001/customer_snapshot.parquet")
     text = _plan(snapshots.snapshot_day(snap, dt.date(2025, 6, 3)))
     assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2025-06-03)]" in text
+
+
+def test_small_key_sets_are_broadcast_and_large_ones_are_not(spark):
+    from starvault.plans.lookups import broadcast_if_small, restrict_to_keys
+
+    big = spark.range(200_000).withColumnRenamed("id", "k")
+    few = spark.range(10).withColumnRenamed("id", "k")
+    text = _plan(restrict_to_keys(big, few, ["k"]))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1024")
+    try:
+        assert broadcast_if_small(big) is None
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -68,7 +68,7 @@ def test_fact_stream_in_any_order_with_restart(spark, folder_of):
     whole = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{incoming}/part-*")
     fact_stream.start(whole, src, f"{run}/fact", f"{run}/_ckpt").awaitTermination()
 
-    got = spark.read.parquet(f"{run}/fact")
+    got = fact_stream.read_fact(spark, f"{run}/fact")
     expected = star.fact_sales(src["invoice_line"], src["invoice"], src["track"], src["album"], src["store_customer"])
     cols = [c for c in got.columns if c != "created_at"]
     assert got.count() == got.select("sale_id").distinct().count()
