@@ -129,18 +129,17 @@ class StarRefresh:
         self.publish(name)
         return self.wh.table(name)
 
-    def run(self, targets: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+    def run(self, targets: list[str] | None = None, parallelism: int = 8) -> DataFrame:
         """Publish every target; one row per target with its published rows.
 
-        Dimensions are independent of each other, and so are the marts once the fact is
-        published, so each group is submitted together and shares the cluster. A target
-        that fails validation raises after its group has finished; the targets already
-        published stay published.
+        The dimensions and the fact read only the store's tables, so they are submitted
+        together and share the cluster; the marts, which read the published fact, follow
+        as a second group. A target that fails validation raises after its group has
+        finished; the targets already published stay published.
         """
         targets = targets or STAR_TARGETS
         groups = [
-            [t for t in targets if t.startswith("dim_")],
-            [t for t in targets if t == "fact_sales"],
+            [t for t in targets if not t.startswith("mart_")],
             [t for t in targets if t.startswith("mart_")],
         ]
         for group in groups:
