@@ -123,10 +123,10 @@ def _unseen(rows: DataFrame, existing: DataFrame, key: list[str], probe_small: b
 def load_hub(wh: Warehouse, spec: HubSpec, batch: DataFrame, source: str, probe_small: bool = False) -> int:
     """Append the batch's keys that the hub does not hold yet; return rows added."""
     rows = hub_rows(batch, spec, source)
-    existing = wh.read_or_none(spec.name)
+    existing = wh.read_or_none(spec.name, [spec.key])
     if existing is not None:
         rows = _unseen(rows, existing, [spec.key], probe_small)
-    return wh.append(rows, spec.name)
+    return wh.append(rows, spec.name, bucket_by=[spec.key])
 
 
 def append_hub(wh: Warehouse, spec: HubSpec, batch: DataFrame, source: str) -> int:
@@ -164,10 +164,10 @@ def link_rows(batch: DataFrame, spec: LinkSpec, source: str) -> DataFrame:
 def load_link(wh: Warehouse, spec: LinkSpec, batch: DataFrame, source: str, probe_small: bool = False) -> int:
     """Append the batch's pairs that the link does not hold yet; return rows added."""
     rows = link_rows(batch, spec, source)
-    existing = wh.read_or_none(spec.name)
+    existing = wh.read_or_none(spec.name, [spec.hk])
     if existing is not None:
         rows = _unseen(rows, existing, [spec.hk], probe_small)
-    return wh.append(rows, spec.name)
+    return wh.append(rows, spec.name, bucket_by=[spec.hk])
 
 
 # --------------------------------------------------------------------------------------
@@ -265,7 +265,7 @@ def load_satellite(
     only for the batch's identities when those are proven few (see :func:`_unseen`).
     """
     versions = satellite_rows(batch, spec, single_date)
-    existing = wh.read_or_none(spec.name)
+    existing = wh.read_or_none(spec.name, spec.identity)
     if refuse_older:
         refuse_stale(versions, existing, spec.name)
     if existing is not None and probe_small:
@@ -276,7 +276,7 @@ def load_satellite(
     rows = satellite_changes(versions, spec, existing, single_date).select(
         *spec.identity, *attr_names, "hash_diff", "load_dt", F.lit(source).alias("source")
     )
-    return wh.append(rows, spec.name)
+    return wh.append(rows, spec.name, bucket_by=spec.identity)
 
 
 def append_satellite(

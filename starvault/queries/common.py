@@ -12,8 +12,12 @@ from starvault.sinks.warehouse import Warehouse
 
 
 def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """An empty warehouse of its own: a new folder under the shared root and a new database."""
-    return Warehouse(spark, new_run_folder(spark, label), new_database_name())
+    """An empty warehouse of its own: a new folder under the shared root and a new database.
+
+    Vault tables are bucketed into as many buckets as the session's shuffle partitions.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return Warehouse(spark, new_run_folder(spark, label), new_database_name(), buckets=buckets)
 
 
 def sql_timestamp(ts: _dt.datetime = DEFAULT_LOAD_TS) -> str:

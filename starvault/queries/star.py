@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starvault.config import DEFAULT_LOAD_TS
 from starvault.jobs.star_refresh import StarRefresh

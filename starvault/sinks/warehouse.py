@@ -10,7 +10,9 @@ folder (any Hadoop URI: ``hdfs://``, ``s3a://``, ``file:``), in a configurable f
   pointed at the new folder. A refused or failed load leaves the published rows in
   place and readable.
 * :meth:`Warehouse.append` adds rows to a table, creating it on first use, with no
-  deduplication against what is there (the vault loaders decide what is new).
+  deduplication against what is there (the vault loaders decide what is new). With
+  ``buckets`` set, tables appended with a ``bucket_by`` key are bucketed on it, so each
+  later load joins its batch to the stored rows without shuffling the stored rows.
 
 Earlier versions of a refreshed table stay in their folders; removing them is left to
 the operator's retention policy.
@@ -35,12 +37,19 @@ from starvault.schemas import TableSpec
 from starvault.sinks import files
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str, fmt: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str, fmt: str = "parquet", buckets: int | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.format = fmt
+        self.buckets = buckets
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
 
     # -- names and paths ---------------------------------------------------------------
@@ -57,7 +66,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def read_or_none(self, name: str) -> DataFrame | None:
+    def read_or_none(self, name: str, bucket_by: list[str] | None = None) -> DataFrame | None:
         """The table if it holds data, registering an existing folder on first use."""
         if self.exists(name):
             return self.table(name)
@@ -67,10 +76,17 @@ class Warehouse:
             df = self.spark.read.format(self.format).load(self.path(name))
         except AnalysisException:
             return None  # an empty folder holds no table yet
-        self._register(name, self.path(name))
-        return df
-
-    def _register(self, name: str, location: str) -> None:
+        self._register(name, self.path(name), bucket_by, _ddl(df))
+        return self.table(name)
+
+    def _register(self, name: str, location: str, bucket_by: list[str] | None = None, ddl: str | None = None) -> None:
+        if self.buckets and bucket_by and ddl:
+            cols = ", ".join(f"`{c}`" for c in bucket_by)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING {self.format} "
+                f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {self.format} LOCATION '{location}'"
         )
@@ -127,12 +143,26 @@ class Warehouse:
 
     # -- append ------------------------------------------------------------------------
 
-    def append(self, rows: DataFrame, name: str) -> int:
+    def append(self, rows: DataFrame, name: str, bucket_by: list[str] | None = None) -> int:
         """Append ``rows`` to the table, creating it on first use; return rows written."""
         obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.format).mode(
-            "append"
-        ).save(self.path(name))
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if self.buckets and bucket_by:
+            self.read_or_none(name, bucket_by)  # register an existing folder with its buckets
+            # One task per bucket: each append adds one file per bucket, not one per task and bucket.
+            (
+                observed.repartition(self.buckets, *bucket_by)
+                .write.format(self.format)
+                .mode("append")
+                .bucketBy(self.buckets, *bucket_by)
+                .sortBy(*bucket_by)
+                .option("path", self.path(name))
+                .saveAsTable(self.qualified(name))
+            )
+            # The rows may come from another session (a stream's batch): refresh this one's view.
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+            return int(obs.get["rows"])
+        observed.write.format(self.format).mode("append").save(self.path(name))
         if self.exists(name):
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:

@@ -111,3 +111,31 @@ def test_invoice_lines_for_one_track_stay_apart(spark, scratch):
     ).withColumn("unit_price", F.col("unit_price").cast("decimal(10,2)"))
     assert vault.load_satellite(scratch, SAT_BY_NAME["sat_invoice_line"], lines, "chinook") == 2
     assert vault.load_link(scratch, LINK_BY_NAME["link_invoice_track"], lines, "chinook") == 1
+
+
+def test_full_load_twice_adds_nothing_the_second_time(spark, tables_dir):
+    from starvault.plans.vault_model import VAULT_TARGETS
+    from starvault.queries.common import scratch_warehouse
+    from starvault.sources.store import StoreSources
+
+    src = StoreSources(spark, f"{tables_dir}/sf0.001")
+    wh = scratch_warehouse(spark, "twice")
+    first = vault_load.full_load(spark, src, wh, day(8))
+    second = vault_load.full_load(spark, src, wh, day(9))
+    assert set(first) == set(VAULT_TARGETS)
+    assert all(isinstance(first[n], int) and first[n] > 0 for n in VAULT_TARGETS)
+    assert all(second[n] == 0 for n in VAULT_TARGETS)
+
+
+def test_a_new_session_continues_a_bucketed_vault(spark, tables_dir):
+    from starvault.sinks.warehouse import Warehouse
+    from starvault.queries.common import scratch_warehouse
+
+    rows = batch(spark, [(1, "A"), (2, "B")], "artist_id bigint, name string", day(1))
+    wh = scratch_warehouse(spark, "reopen")
+    assert vault_load.load_target(wh, "hub_artist", rows) == 2
+    # The same folder opened under another database name, as a later session would.
+    reopened = Warehouse(spark, wh.root, wh.database + "_again", buckets=wh.buckets)
+    more = batch(spark, [(2, "B"), (3, "C")], "artist_id bigint, name string", day(2))
+    assert vault_load.load_target(reopened, "hub_artist", more) == 1
+    assert reopened.table("hub_artist").count() == 3
