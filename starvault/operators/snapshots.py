@@ -119,9 +119,3 @@ def snapshot_diff(snapshot: DataFrame, day_a: _dt.date, day_b: _dt.date) -> Data
         )
         .where(F.col("change").isNotNull())
     )
-
-
-def snapshot_dates(snapshot: DataFrame) -> list[_dt.date]:
-    """The snapshot days present, ascending (one small row per day)."""
-    return [r[0] for r in snapshot.select("dt").distinct().orderBy("dt").collect()]
-
