@@ -199,3 +199,15 @@ def test_rejects_and_fact_add_up_to_the_lines(spark):
     t = StoreSources(spark, tables=_sales_tables(spark))
     rejects = star.fact_sales_rejects(t["invoice_line"], t["invoice"], t["track"], t["album"], t["store_customer"])
     assert rows(rejects, "invoice_line_id") == [(7, 4, 999, "no_track")]
+
+
+def test_a_write_that_fails_midway_keeps_the_published_rows(spark, scratch):
+    good = _sales_tables(spark)
+    StarRefresh(spark, StoreSources(spark, tables=good), scratch, LOAD_TS, analyze=False).publish("dim_genre")
+    before = rows(scratch.table("dim_genre"), "genre_id")
+    broken = dict(good, genre=good["genre"].withColumn(
+        "name", F.when(F.col("genre_id") == 3, F.raise_error(F.lit("source went away"))).otherwise(F.col("name"))
+    ))
+    with pytest.raises(Exception, match="source went away"):
+        StarRefresh(spark, StoreSources(spark, tables=broken), scratch, LOAD_TS, analyze=False).publish("dim_genre")
+    assert rows(scratch.table("dim_genre"), "genre_id") == before
