@@ -46,3 +46,39 @@ def restrict_to_keys(table: DataFrame, batch_keys: DataFrame, key_cols: list[str
     if small is None:
         return table.join(batch_keys, key_cols, "left_semi")
     return table.join(small, key_cols, "left_semi")
+
+
+# A key is hot when this many rows share it: more than one task should hold.
+HOT_KEY_ROWS = 2_000_000
+# At most this many hot keys are split off (the heaviest); the rest stay in the shuffle join.
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """The heaviest values of ``key`` with at least ``min_rows`` rows (a bounded top-k).
+
+    Counting is pre-aggregated per task before the shuffle, so a key holding a third of
+    all rows costs one small row per task here.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.where(F.col("_n") >= min_rows).orderBy(F.col("_n").desc()).limit(limit).collect()
+    return [r[key] for r in top]
+
+
+def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                    min_rows: int = HOT_KEY_ROWS, probe: DataFrame | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` for a many-to-one lookup whose key may be hot in ``big``.
+
+    Rows of ``big`` under a hot key are joined to a broadcast of just those keys' rows of
+    ``small`` (bounded by the number of hot keys), so they never gather in one task; all
+    other rows take the ordinary shuffle join. Without hot keys this is the plain join.
+    Hot keys are counted on ``probe`` when given: a cheap input that ``big`` is derived
+    from by inner joins (every key hot in ``big`` is hot there too).
+    """
+    hot = hot_keys(probe if probe is not None else big, key, min_rows)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+    cold_part = big.where(F.col(key).isNull() | ~is_hot).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

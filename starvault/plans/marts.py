@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.text import full_name
+from starvault.plans.lookups import skew_aware_join
 
 
 def sales_by_customer(fact: DataFrame, customer: DataFrame) -> DataFrame:
@@ -49,9 +50,9 @@ def exact_average(total_cents: str, n: str) -> Column:
 
 
 def _artist_genre_totals(fact: DataFrame, track: DataFrame, genre: DataFrame, artist: DataFrame) -> DataFrame:
+    sales = fact.select("invoice_date", "artist_id", "track_id", "unit_price", "total_amount", "quantity")
     rows = (
-        fact.select("invoice_date", "artist_id", "track_id", "unit_price", "total_amount", "quantity")
-        .join(track.select("track_id", "genre_id"), "track_id")
+        skew_aware_join(sales, track.select("track_id", "genre_id"), "track_id")
         .join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
         .join(artist.select("artist_id").distinct(), "artist_id", "left_semi")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starvault.config import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, DEFAULT_LOAD_TS, as_utc
+from starvault.plans.lookups import skew_aware_join
 from starvault.functions.calendar import date_key, day_name, day_of_week_from_sunday, month_name
 from starvault.schemas import (
     DIM_ALBUM,
@@ -99,8 +100,10 @@ def dim_date(
 
 def invoices_with_representative(invoice: DataFrame, customer: DataFrame) -> DataFrame:
     """Each invoice with its customer's current representative (invoices of unknown
-    customers drop out)."""
-    return invoice.select("invoice_id", "customer_id", "invoice_date").join(
+    customers drop out). A customer with a large share of invoices is split off and
+    joined by broadcast."""
+    return skew_aware_join(
+        invoice.select("invoice_id", "customer_id", "invoice_date"),
         customer.select("customer_id", F.col("support_rep_id").alias("employee_id")),
         "customer_id",
     )
@@ -123,13 +126,16 @@ def fact_sales(
 
     The two small-to-large enrichments (invoice with customer, track with album) are
     joined first, so the line table, the largest, is shuffled only for its two joins.
-    A hot track (a best seller holding a large share of lines) is split across tasks by
-    adaptive skew-join handling, or broadcast when the enriched track side is small.
+    A hot track (a best seller holding a large share of lines) or a hot customer is split
+    off and joined by broadcast of its few lookup rows (:func:`skew_aware_join`).
     ``total_amount`` is the exact product of the line's price and quantity.
     """
     lines = invoice_line.select("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity")
-    enriched = lines.join(invoices_with_representative(invoice, customer), "invoice_id").join(
-        tracks_with_artist(track, album), "track_id"
+    enriched = skew_aware_join(
+        lines.join(invoices_with_representative(invoice, customer), "invoice_id"),
+        tracks_with_artist(track, album),
+        "track_id",
+        probe=lines,
     )
     return enriched.select(
         F.col("invoice_line_id").alias("sale_id"),
@@ -195,12 +201,13 @@ def customer_purchase_span(fact: DataFrame) -> DataFrame:
     """Every sale with its customer's first and last purchase date.
 
     The span is aggregated per customer first (partial aggregation, so a customer with
-    a large share of sales costs one small row per task) and joined back, instead of a
-    window that would put all of one customer's sales in one task.
+    a large share of sales costs one small row per task) and joined back with hot
+    customers split off, instead of a window that would put all of one customer's sales
+    in one task.
     """
     span = fact.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase")
     )
-    return fact.select("sale_id", "customer_id", "invoice_date").join(span, "customer_id").select(
+    return skew_aware_join(fact.select("sale_id", "customer_id", "invoice_date"), span, "customer_id").select(
         "sale_id", "customer_id", "invoice_date", "first_purchase", "last_purchase"
     )

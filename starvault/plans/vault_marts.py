@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starvault.config import DEFAULT_LOAD_TS, as_utc
+from starvault.plans.lookups import skew_aware_join
 from starvault.plans.vault_queries import latest_versions, newest_link
 
 Tables = Callable[[str], DataFrame]
@@ -64,7 +65,7 @@ def vault_fact(t: Tables, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
         .select("track_hk", "track_id", "album_id", "artist_id")
     )
 
-    return lines.join(invoices, "invoice_hk").join(tracks, "track_hk").select(
+    return skew_aware_join(lines.join(invoices, "invoice_hk"), tracks, "track_hk", probe=lines).select(
         F.col("invoice_line_id").alias("sale_id"),
         "invoice_id",
         "employee_id",

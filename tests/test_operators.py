@@ -140,3 +140,19 @@ def test_small_key_sets_are_broadcast_and_large_ones_are_not(spark):
         assert broadcast_if_small(big) is None
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_hot_key_is_split_off_and_the_join_is_unchanged(spark):
+    from starvault.plans.lookups import hot_keys, skew_aware_join
+
+    # One key holds half of the rows.
+    big = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id")).cast("bigint").alias("k"), "id"
+    ).union(spark.createDataFrame([(None, -1)], "k bigint, id bigint"))
+    small = spark.range(0, 5000, 3).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    assert hot_keys(big, "k", min_rows=1000) == [1]
+    for how in ("inner", "left"):
+        split = skew_aware_join(big, small, "k", how, min_rows=1000)
+        plain = big.join(small, "k", how)
+        assert oracle.normalise(split.collect()) == oracle.normalise(plain.collect())
+        assert "BroadcastHashJoin" in _plan(split)
