@@ -156,3 +156,13 @@ def test_a_hot_key_is_split_off_and_the_join_is_unchanged(spark):
         plain = big.join(small, "k", how)
         assert oracle.normalise(split.collect()) == oracle.normalise(plain.collect())
         assert "BroadcastHashJoin" in _plan(split)
+
+
+def test_replaying_an_older_day_is_refused(spark, tables_dir):
+    from starvault.plans.vault import StaleSnapshot
+
+    snap = spark.read.parquet(f"{tables_dir}/sf0.001/customer_snapshot.parquet")
+    wh = scratch_warehouse(spark, "replay-old")
+    vault_load.replay_customer_history(spark, wh, snap)
+    with pytest.raises(StaleSnapshot):
+        vault_load.replay_customer_history(spark, wh, snap, through=dt.date(2025, 6, 3))
