@@ -234,12 +234,15 @@ def satellite_changes(
     )
 
 
-def refuse_stale(batch_versions: DataFrame, existing: DataFrame | None, name: str) -> None:
-    """Refuse a batch whose newest load date is older than the table's newest."""
+def refuse_stale(batch: DataFrame, existing: DataFrame | None, name: str) -> None:
+    """Refuse a batch whose newest load date is older than the table's newest.
+
+    Both maxima read one column; the batch's is taken before any hashing or grouping.
+    """
     if existing is None:
         return
     newest_stored = existing.agg(F.max("load_dt")).first()[0]
-    newest_batch = batch_versions.agg(F.max("load_dt")).first()[0]
+    newest_batch = batch.agg(F.max("load_dt")).first()[0]
     if newest_stored is not None and newest_batch is not None and newest_batch < newest_stored:
         raise StaleSnapshot(
             f"{name}: snapshot of {newest_batch} is older than the loaded {newest_stored}; "
@@ -267,7 +270,7 @@ def load_satellite(
     versions = satellite_rows(batch, spec, single_date)
     existing = wh.read_or_none(spec.name, spec.identity)
     if refuse_older:
-        refuse_stale(versions, existing, spec.name)
+        refuse_stale(batch, existing, spec.name)
     if existing is not None and probe_small:
         small = broadcast_if_small(versions.select(*spec.identity).distinct())
         if small is not None:
