@@ -211,3 +211,18 @@ def test_a_write_that_fails_midway_keeps_the_published_rows(spark, scratch):
     with pytest.raises(Exception, match="source went away"):
         StarRefresh(spark, StoreSources(spark, tables=broken), scratch, LOAD_TS, analyze=False).publish("dim_genre")
     assert rows(scratch.table("dim_genre"), "genre_id") == before
+
+
+def test_a_refused_target_fails_the_refresh_and_keeps_its_rows(spark, scratch):
+    good = _sales_tables(spark)
+    StarRefresh(spark, StoreSources(spark, tables=good), scratch, LOAD_TS, analyze=False).run()
+    artists_before = rows(scratch.table("dim_artist"), "artist_id")
+    later = LOAD_TS + dt.timedelta(days=1)
+    bad = dict(good, artist=good["artist"].withColumn(
+        "name", F.when(F.col("artist_id") == 2, None).otherwise(F.col("name"))
+    ))
+    with pytest.raises(ContractViolation, match="dim_artist"):
+        StarRefresh(spark, StoreSources(spark, tables=bad), scratch, later, analyze=False).run()
+    assert rows(scratch.table("dim_artist"), "artist_id") == artists_before
+    # Targets of the same group that passed were published with the new load time.
+    assert scratch.table("dim_genre").select("created_at").first()[0] == later.replace(tzinfo=None)
