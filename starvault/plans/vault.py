@@ -147,14 +147,20 @@ def append_hub(wh: Warehouse, spec: HubSpec, batch: DataFrame, source: str) -> i
 
 
 def link_rows(batch: DataFrame, spec: LinkSpec, source: str) -> DataFrame:
-    """One row per distinct pair of non-null ids, at its first load date."""
+    """One row per distinct pair of non-null ids, at its first load date.
+
+    Pairs are grouped by their link key (which determines the pair), so the rows come
+    out partitioned by the key the link table is bucketed and matched on.
+    """
     cols = [c for c, _ in spec.parts]
     present = batch
     for c in cols:
         present = present.where(F.col(c).isNotNull())
-    pairs = present.groupBy(*cols).agg(F.min("load_dt").alias("load_dt"))
+    pairs = present.select(link_hash(cols).alias(spec.hk), *cols, "load_dt").groupBy(spec.hk).agg(
+        *[F.first(c).alias(c) for c in cols], F.min("load_dt").alias("load_dt")
+    )
     return pairs.select(
-        link_hash(cols).alias(spec.hk),
+        spec.hk,
         *[hub_hash(c).alias(hk) for c, hk in spec.parts],
         "load_dt",
         F.lit(source).alias("source"),

@@ -149,10 +149,10 @@ class Warehouse:
         observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         if self.buckets and bucket_by:
             self.read_or_none(name, bucket_by)  # register an existing folder with its buckets
-            # One task per bucket: each append adds one file per bucket, not one per task and bucket.
+            # The loaders' last aggregation or join is keyed by the bucket columns, so rows
+            # arrive partitioned by them and each task writes its own buckets' files.
             (
-                observed.repartition(self.buckets, *bucket_by)
-                .write.format(self.format)
+                observed.write.format(self.format)
                 .mode("append")
                 .bucketBy(self.buckets, *bucket_by)
                 .sortBy(*bucket_by)
