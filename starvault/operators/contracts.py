@@ -7,11 +7,10 @@ Rules come from a :class:`~starvault.schemas.TableSpec`:
 * ``max_length``: text longer than the column's limit, in characters (not bytes);
 * ``range``: values that do not fit the column's narrow numeric type (int, decimal).
 
-Row rules are plain aggregate expressions, so they can be evaluated either as one
-``agg`` over a candidate DataFrame (:func:`violations`) or as metrics observed while
-the candidate is being written (:func:`row_rules` as observed metrics), which costs no
-extra pass.
-The key rule needs a grouping of the key columns only.
+Row rules (:func:`row_rules`) are plain aggregate expressions, so they are evaluated
+either in one pass over a candidate DataFrame (:func:`violations`) or as metrics observed
+while the candidate is being written, which costs no extra pass. The key rule needs a
+grouping of the key columns only.
 """
 
 from __future__ import annotations
@@ -23,12 +22,13 @@ from pyspark.sql import functions as F
 
 from starvault.schemas import TableSpec
 
+
 @dataclass(frozen=True)
 class Rule:
     rule: str
     column: str
-    # Aggregate counting the violating rows; None for the key rule.
-    metric: Column | None
+    # Aggregate counting the rows that break the rule.
+    metric: Column
 
 
 class ContractViolation(Exception):
