@@ -74,6 +74,9 @@ ODD_CASES = [
     "vault_hub_incremental", "vault_sat_history", "vault_link_incremental", "dedup_business_key",
     "bronze_snapshot_diff", "hub_customer", "link_genre_track", "sat_playlist", "sat_invoice_line",
     "employee_reporting_chain", "sat_customer_as_of", "job_customer_history_replay", "contract_violations",
+    "stream_customer_history", "vault_sat_append", "vault_hub_append", "conform_types", "bronze_snapshot_read",
+    "link_invoice_track", "sat_track", "hub_invoice", "sat_customer", "link_playlist_track", "sat_playlist_track",
+    "dim_genre", "dim_customer", "dim_employee", "dim_album",
 ]
 
 
