@@ -166,3 +166,18 @@ def test_replaying_an_older_day_is_refused(spark, tables_dir):
     vault_load.replay_customer_history(spark, wh, snap)
     with pytest.raises(StaleSnapshot):
         vault_load.replay_customer_history(spark, wh, snap, through=dt.date(2025, 6, 3))
+
+
+def test_marts_read_only_the_fact_columns_they_need(spark, tables_dir):
+    from starvault.jobs.star_refresh import StarRefresh
+    from starvault.plans import marts
+    from starvault.sources.store import StoreSources
+
+    refresh = StarRefresh(spark, StoreSources(spark, f"{tables_dir}/sf0.001"), scratch_warehouse(spark, "prune"),
+                          analyze=False)
+    mart = marts.sales_by_customer(refresh.table("fact_sales"), refresh.src["store_customer"])
+    scans = [line for line in _plan(mart).splitlines() if "FileScan parquet" in line and "fact_sales" in line]
+    assert scans
+    for line in scans:
+        schema = line[line.index("ReadSchema:"):]
+        assert "track_id" not in schema and "created_at" not in schema and "total_amount" in schema
