@@ -57,14 +57,18 @@ mart_sales_by_employee_corrected = _published("mart_sales_by_employee_corrected"
 
 
 def fact_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the fact, and beside it the invoice lines it drops with their reason."""
+    """Publish the invoice lines the fact drops, with their reason, then the fact beside them.
+
+    The rejected lines are written first, so they are there to inspect even when the fact
+    itself is refused.
+    """
     refresh = _refresh(spark, root, "fact_sales_rejects")
-    refresh.publish("fact_sales")
     s = refresh.src
     rejects = star.fact_sales_rejects(
         s["invoice_line"], s["invoice"], s["track"], s["album"], s["store_customer"]
     )
     refresh.wh.publish(rejects, STAR_SPECS["fact_sales_rejects"], analyze=False)
+    refresh.publish("fact_sales")
     return refresh.wh.table("fact_sales_rejects")
 
 
