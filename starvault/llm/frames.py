@@ -7,15 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from starvault.session import new_run_folder
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared scratch folder and read back.
 
     It cuts the lineage: later jobs read files that every executor can reach, so a lost
-    executor repeats reads instead of the work behind them.
+    executor repeats reads instead of the work behind them. Shuffle files of the write are
+    dropped as soon as it is done, since nothing can need them again.
     """
-    folder = new_run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder, before = new_run_folder(spark, name), spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

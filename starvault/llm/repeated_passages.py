@@ -221,14 +221,14 @@ def without_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id")
     same = Window.partitionBy("anchor", part)
     shared = each.select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
     shared = shared.where((F.col("low") < F.col("high")) | F.col("anchor").isin(hot))
-    shared = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))  # as many as the text has
+    shared = saved(shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")  # as many as the text has
     around = named.join(first.join(shared, "doc_id"), ["doc_id", "content"]).select("doc_id", "content", F.explode(_around("text", "anchors")).alias("p")).select("doc_id", "content", "p.*")
     around = saved(around, "around-anchors") if hot else around
 
     found = around.where(~F.col("anchor").isin(hot)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, "doc_id bigint, content bigint, start bigint, strings bigint")
     if hot:
         found = found.unionByName(_repeated_around_hot(around.where(F.col("anchor").isin(hot))))
-    found = found.groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "strings")).alias("found"))
+    found = saved(found.groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "strings")).alias("found")), "repeated-strings")
     copies = contents.join(first.withColumnRenamed("doc_id", "first"), "content").select("doc_id", "content", (F.col("first") < F.col("doc_id")).alias("copy"))
     verdict = copies.join(found, ["doc_id", "content"], "left").where("copy or found is not null")
     cut = rows.join(verdict, ["doc_id", "content"], "left").select("doc_id", _cut("text", "found", "copy").alias("c"))
