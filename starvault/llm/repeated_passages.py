@@ -248,11 +248,17 @@ def _hot_anchors(rows: DataFrame) -> list[int]:
 
 
 def _repeated_around_hot(around: DataFrame) -> DataFrame:
-    """The same answer for anchors with very many places: strings are grouped one by one."""
-    strings = around.select("doc_id", "content", "start", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("around") - LENGTH + 1), lambda k: F.substring("around", k, F.lit(LENGTH)))).alias("k", "string"))
-    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"))
-    repeats = strings.join(earliest, "string").where("earliest < doc_id")
-    return repeats.select("doc_id", "content", (F.col("start") + F.col("k")).alias("start"), F.lit(1).cast("bigint").alias("strings"))
+    """The same answer for anchors with very many places.
+
+    Places whose bytes around are equal are taken together. Their strings are grouped one by
+    one, and each place then compares its document with the earliest one of each string.
+    """
+    alike = around.groupBy("around").agg(F.min("doc_id").alias("low"))
+    strings = alike.select("around", "low", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("around") - LENGTH + 1), lambda k: F.substring("around", k, F.lit(LENGTH)))).alias("k", "string"))
+    earliest = strings.groupBy("string").agg(F.min("low").alias("earliest"))
+    by_place = strings.join(earliest, "string").groupBy("around").agg(F.collect_list(F.struct("k", "earliest")).alias("each"))  # 33 at most
+    bits = F.aggregate("each", F.lit(0).cast("bigint"), lambda sum_, s: sum_ + F.when(s["earliest"] < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("bigint"), s["k"])).otherwise(0))
+    return around.join(by_place, "around").select("doc_id", "content", "start", bits.alias("strings")).where("strings <> 0")
 
 
 def repeated_passage_report(docs: DataFrame) -> DataFrame:
