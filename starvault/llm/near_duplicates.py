@@ -10,6 +10,8 @@ with each other. Verified links make the groups.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -22,6 +24,7 @@ SHINGLE = 5  # words
 SIMILAR = 75  # per cent of the union that two sets must share
 SIDE = 8  # groups in each collection: 64 tables
 GROUP = 2  # minhashes in a group
+MOST_BITS = 30  # of 128 in which two sketches may differ; sets at the threshold differ in more with a chance of 0.02 %
 _random = np.random.default_rng(20)
 _TURN = _random.integers(1, 1 << 63, (2 * SIDE * GROUP, 2), np.uint64) | np.uint64(1)
 
@@ -33,9 +36,9 @@ def shingle_sets(column: pa.Array):
         starts, ends, first = batch.words()
         words = Hasher(batch.data).spans(starts, ends)
         hashes, _, owner = windows(words, first, SHINGLE)
-        count = np.diff(first)
-        for i in np.flatnonzero((count > 0) & (count < SHINGLE)):  # the whole sequence is the one shingle
-            whole = np.uint64(count[i])
+        length = np.diff(first)
+        for i in np.flatnonzero((length > 0) & (length < SHINGLE)):  # the whole sequence is the one shingle
+            whole = np.uint64(length[i])
             for w in words[first[i] : first[i + 1]]:
                 whole = mixed(np.array([whole ^ w]), 3)[0]
             hashes, owner = np.append(hashes, whole), np.append(owner, i)
@@ -45,7 +48,7 @@ def shingle_sets(column: pa.Array):
 
 
 def _sketch(column: pa.Array) -> pa.Array:
-    sizes, digests, groups = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)], [np.zeros((0, 2 * SIDE), np.uint64)]
+    sizes, digests, groups, bits = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)], [np.zeros((0, 2 * SIDE), np.uint64)], [np.zeros((0, 2), np.int64)]
     for sets, first in shingle_sets(column):
         sums = np.zeros((2, len(sets) + 1), np.uint64)
         for k in range(2):
@@ -56,13 +59,21 @@ def _sketch(column: pa.Array) -> pa.Array:
             if len(full):
                 least = np.minimum.reduceat((sets ^ turn) * factor, first[full])
                 group[full, k // GROUP] = mixed(group[full, k // GROUP] ^ least, k)
+        # One bit for each of 128 bins, of the least shingle in it; equal in about (1 + J) / 2 of them.
+        bin_ = np.repeat(np.arange(len(first) - 1), np.diff(first)) * 128 + (mixed(sets, 21) >> np.uint64(57)).astype(np.int64)
+        order = np.argsort(bin_, kind="stable")
+        begins = np.flatnonzero(np.diff(bin_[order], prepend=-1))
+        flags = np.zeros((len(first) - 1) * 128, np.uint8)
+        if len(begins):
+            flags[bin_[order][begins]] = np.minimum.reduceat(mixed(sets, 22)[order], begins) & np.uint64(1)
+        bits.append(np.packbits(flags).view(np.int64).reshape(-1, 2))
         sizes.append(np.diff(first))
         digests.append((sums[:, first[1:]] - sums[:, first[:-1]]).T)
         groups.append(group)
-    sizes, digests, groups = map(np.concatenate, (sizes, digests, groups))
+    sizes, digests, groups, bits = map(np.concatenate, (sizes, digests, groups, bits))
     ends = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * 2 * SIDE)
     long = lambda x: pa.array(np.ascontiguousarray(x).view(np.int64))
-    return pa.StructArray.from_arrays([pa.array(sizes), long(digests[:, 0]), long(digests[:, 1]), pa.ListArray.from_arrays(ends, long(groups.reshape(-1)))], ["n_shingles", "set_a", "set_b", "groups"])
+    return pa.StructArray.from_arrays([pa.array(sizes), long(digests[:, 0]), long(digests[:, 1]), pa.ListArray.from_arrays(ends, long(groups.reshape(-1))), long(bits[:, 0]), long(bits[:, 1])], ["n_shingles", "set_a", "set_b", "groups", "bits_a", "bits_b"])
 
 
 def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -88,42 +99,47 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
     A text's set holds its distinct shingles of five lower-cased words (a shorter text is one
     shingle); two texts are linked if they share three quarters of the union. Null and empty
     texts have no set and stay alone. Rows without a key are kept and belong to no group.
-    Pairs at exactly the threshold are missed with a chance of about 0.3 %, closer ones less.
+    Pairs at exactly the threshold share no table with a chance of about 0.3 %, closer ones less;
+    a link can also be missed in a large bucket of texts just under the threshold.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    sketches = saved(rows.select("doc_id", F.arrow_udf(_sketch, "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,groups:array<bigint>>")("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    sketches = saved(rows.select("doc_id", F.arrow_udf(_sketch, "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,groups:array<bigint>,bits_a:bigint,bits_b:bigint>")("text").alias("s")).select("doc_id", "s.*"), "sketches")
     # Documents with equal sets stand as one node, named by the smallest key.
     same = ["set_a", "set_b", "n_shingles"]
-    nodes = saved(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.any_value("groups").alias("groups")).where("node is not null"), "nodes")
+    nodes = saved(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("groups", "bits_a", "bits_b"))).where("node is not null"), "nodes")
 
     side = lambda k: F.slice("groups", k * SIDE + 1, SIDE)
     tables = F.flatten(F.transform(side(0), lambda a, i: F.transform(side(1), lambda b, j: F.xxhash64(a, b, i * SIDE + j))))
-    keys = nodes.select("node", F.explode(tables).alias("bucket"))
+    keys = nodes.select("node", "bits_a", "bits_b", F.explode(tables).alias("bucket"))
     met = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = saved(keys.join(met, "bucket"), "buckets")
     central = shared.groupBy("node").agg(F.sum("members").alias("meets"))
-    hubs = shared.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("meets", -F.col("node"))).alias("hub"))
+    hubs = shared.join(central, "node").groupBy("bucket").agg(F.max_by(F.struct("node", "bits_a", "bits_b"), F.struct("meets", -F.col("node"))).alias("hub"))
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    tried = saved(shared.join(hubs, "bucket").where("node <> hub").select(*ordered("node", "hub")).distinct(), "hub-pairs")
+    near = lambda x, y: sum(F.bit_count(F.col(f"{x}{c}").bitwiseXOR(F.col(f"{y}{c}"))) for c in ("bits_a", "bits_b")) <= MOST_BITS
+    tried = saved(shared.join(hubs, "bucket").where("node <> hub.node").where(near("", "hub.")).select(*ordered("node", "hub.node")).distinct(), "hub-pairs")
 
     involved = rows.withColumnRenamed("doc_id", "node").join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     involved = saved(involved, "candidates")
     links = saved(_confirmed(tried, involved), "confirmed")
     groups = components(links)
 
-    # What the hubs left apart: members of one bucket in different groups, compared with each other.
-    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    mixed_ = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    apart = saved(placed.join(mixed_, "bucket"), "apart")
-    one, other = apart.alias("x"), apart.alias("y")
-    rest = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
-    rest = rest.select(*ordered("x.node", "y.node")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = saved(_confirmed(rest, involved), "confirmed")
-    if more.limit(1).count():
-        groups = components(links.unionByName(more))
+    # Buckets whose members are still in different groups get other hubs, until a round links nothing:
+    # each member meets one hub in each of its buckets, so pairs grow with the members, not their square.
+    for turn in count():
+        placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        hub = F.min_by(F.struct("node", "component", "bits_a", "bits_b"), F.xxhash64("bucket", "node", F.lit(turn)))
+        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub.alias("hub")).where("low < high")
+        rest = placed.join(split.select("bucket", "hub"), "bucket").where("component <> hub.component").where(near("", "hub."))
+        rest = saved(rest.select(*ordered("node", "hub.node")).distinct().join(tried, ["a", "b"], "left_anti"), "hub-pairs")
+        more = saved(_confirmed(rest, involved), "confirmed")
+        if not more.limit(1).count():
+            break
+        tried, links = tried.unionByName(rest), links.unionByName(more)
+        groups = components(links)
 
     named = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
-    out = sketches.drop("groups").join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
+    out = sketches.select("doc_id", *same).join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
