@@ -19,8 +19,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from starvault.llm.words import Hasher, texts
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_SLOTS = 1 << 22
-_MOST_WORDS = 1 << 20  # kept by a worker; then it starts anew
+_SLOTS = 1 << 21
+_MOST_WORDS = 1 << 19  # kept by a worker; then it starts anew
 
 # A lower-casing tokenizer that splits texts by this pattern sees letters and the marks after them as two parts.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
