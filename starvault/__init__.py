@@ -11,6 +11,6 @@ session; writers take a :class:`~starvault.sinks.warehouse.Warehouse` that names
 tables live.
 """
 
-from starvault.config import DEFAULT_LOAD_TS, DEFAULT_SOURCE, RunContext
+from starvault.config import DEFAULT_LOAD_TS, DEFAULT_SOURCE
 
-__all__ = ["DEFAULT_LOAD_TS", "DEFAULT_SOURCE", "RunContext"]
+__all__ = ["DEFAULT_LOAD_TS", "DEFAULT_SOURCE"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
 
 # Record source written into the vault's `source` column unless a run names another.
 DEFAULT_SOURCE = "chinook"
@@ -21,23 +20,3 @@ def as_utc(ts: _dt.datetime) -> _dt.datetime:
     if ts.tzinfo is None:
         return ts.replace(tzinfo=_dt.timezone.utc)
     return ts.astimezone(_dt.timezone.utc)
-
-
-def day_start_utc(day: _dt.date) -> _dt.datetime:
-    """Midnight UTC at the start of ``day``: the load time of a daily snapshot."""
-    return _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
-
-
-@dataclass(frozen=True)
-class RunContext:
-    """One value of load time and record source for every table a run writes.
-
-    Audit columns come from here, never from the clock at write time, so the hub and
-    the satellite of one run carry the same ``load_dt``.
-    """
-
-    load_ts: _dt.datetime = field(default=DEFAULT_LOAD_TS)
-    source: str = DEFAULT_SOURCE
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "load_ts", as_utc(self.load_ts))

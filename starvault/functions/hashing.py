@@ -35,7 +35,10 @@ def _col(c: Column | str) -> Column:
 def field_text(c: Column | str, data_type: DataType | None = None) -> Column:
     """The text of one field as the hashes read it."""
     c = _col(c)
-    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+    if isinstance(data_type, TimestampNTZType):  # date_format would read it in the session's time zone
+        text = c.cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+    if isinstance(data_type, TimestampType):
         return F.date_format(c, TIMESTAMP_TEXT)
     if isinstance(data_type, DateType):
         return F.date_format(c, "yyyy-MM-dd")
@@ -58,9 +61,3 @@ def composite_hash(fields: list[Column]) -> Column:
         for f in fields
     ]
     return F.sha2(F.concat_ws("|", *parts), 256)
-
-
-def composite_hash_of(df_schema, names: list[str]) -> Column:
-    """Composite hash of the named columns of a DataFrame schema, typed by that schema."""
-    types = {f.name: f.dataType for f in df_schema.fields}
-    return composite_hash([field_text(n, types[n]) for n in names])

@@ -14,10 +14,9 @@ from starvault.sinks.warehouse import Warehouse
 def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """An empty warehouse of its own: a new folder under the shared root and a new database.
 
-    Vault tables are bucketed into as many buckets as the session's shuffle partitions,
-    at most 64: these warehouses hold one run's results, not years of history.
+    Vault tables have as many buckets as the session has shuffle partitions.
     """
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 64)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return Warehouse(spark, new_run_folder(spark, label), new_database_name(), buckets=buckets)
 
 

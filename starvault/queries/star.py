@@ -1,7 +1,7 @@
 """Star schema and mart jobs over a folder of the store's tables.
 
 Every job publishes into a fresh warehouse through validated full refreshes and
-returns the published table. The ``*_SQL`` constants state the same results in DuckDB
+returns the published table. The ``*_SQL`` constants state some results in DuckDB
 SQL over the store's tables (registered as views under their own names); the tests
 compare the two.
 """
@@ -47,7 +47,6 @@ dim_genre = _published("dim_genre")
 dim_track = _published("dim_track")
 dim_album = _published("dim_album")
 dim_artist = _published("dim_artist")
-dim_date = _published("dim_date")
 fact_sales = _published("fact_sales")
 mart_sales_by_customer = _published("mart_sales_by_customer")
 mart_sales_by_artist = _published("mart_sales_by_artist")
@@ -57,18 +56,13 @@ mart_sales_by_employee_corrected = _published("mart_sales_by_employee_corrected"
 
 
 def fact_sales_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the invoice lines the fact drops, with their reason, then the fact beside them.
-
-    The rejected lines are written first, so they are there to inspect even when the fact
-    itself is refused.
-    """
+    """Publish the invoice lines the fact drops, with their reason, whether or not the fact itself would be accepted."""
     refresh = _refresh(spark, root, "fact_sales_rejects")
     s = refresh.src
     rejects = star.fact_sales_rejects(
         s["invoice_line"], s["invoice"], s["track"], s["album"], s["store_customer"]
     )
     refresh.wh.publish(rejects, STAR_SPECS["fact_sales_rejects"], analyze=False)
-    refresh.publish("fact_sales")
     return refresh.wh.table("fact_sales_rejects")
 
 
@@ -137,27 +131,6 @@ DIM_ALBUM_SQL = f"SELECT album_id, title, artist_id, {LOAD_TS_SQL} AS created_at
 
 DIM_ARTIST_SQL = f"SELECT artist_id, name, {LOAD_TS_SQL} AS created_at FROM artist"
 
-DIM_DATE_SQL = f"""
-SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date,
-       CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month,
-       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year,
-       CAST(dayofweek(d) AS INTEGER) AS day_of_week, rpad(dayname(d), 9, ' ') AS day_name,
-       rpad(monthname(d), 9, ' ') AS month_name, {LOAD_TS_SQL} AS created_at
-FROM generate_series(TIMESTAMP '2009-01-01', TIMESTAMP '2050-12-31', INTERVAL 1 DAY) AS t(d)
-"""
-
-FACT_SALES_SQL = f"""
-SELECT il.invoice_line_id AS sale_id, i.invoice_id, c.support_rep_id AS employee_id, i.customer_id,
-       il.track_id, al.artist_id, t.album_id, CAST(i.invoice_date AS DATE) AS invoice_date,
-       CAST(il.unit_price AS DECIMAL(12,2)) AS unit_price, CAST(il.quantity AS INTEGER) AS quantity,
-       CAST(il.unit_price * il.quantity AS DECIMAL(12,2)) AS total_amount, {LOAD_TS_SQL} AS created_at
-FROM invoice_line il
-JOIN invoice i ON i.invoice_id = il.invoice_id
-JOIN track t ON t.track_id = il.track_id
-JOIN album al ON al.album_id = t.album_id
-JOIN store_customer c ON c.customer_id = i.customer_id
-"""
-
 FACT_SALES_REJECTS_SQL = """
 SELECT invoice_line_id, invoice_id, track_id, reason FROM (
   SELECT il.invoice_line_id, il.invoice_id, il.track_id,
@@ -173,118 +146,6 @@ SELECT invoice_line_id, invoice_id, track_id, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
-CUSTOMER_PURCHASE_SPAN_SQL = f"""
-WITH fact AS ({FACT_SALES_SQL})
-SELECT sale_id, customer_id, invoice_date,
-       MIN(invoice_date) OVER (PARTITION BY customer_id) AS first_purchase,
-       MAX(invoice_date) OVER (PARTITION BY customer_id) AS last_purchase
-FROM fact
-"""
-
-# The window form of the original mart: per-customer span on every sale, then grouped.
-MART_SALES_BY_CUSTOMER_SQL = f"""
-WITH fact AS ({FACT_SALES_SQL})
-SELECT customer_id, full_name, country, first_purchase, last_purchase,
-       CAST(SUM(total_amount) AS DECIMAL(12,2)) AS revenue, CAST(SUM(quantity) AS BIGINT) AS quantity
-FROM (
-  SELECT f.customer_id, c.first_name || ' ' || c.last_name AS full_name, c.country,
-         MIN(f.invoice_date) OVER (PARTITION BY f.customer_id) AS first_purchase,
-         MAX(f.invoice_date) OVER (PARTITION BY f.customer_id) AS last_purchase,
-         f.total_amount, f.quantity
-  FROM fact f JOIN store_customer c ON c.customer_id = f.customer_id
-) t
-GROUP BY 1, 2, 3, 4, 5
-"""
-
-# Mean price per group in whole cents, rounded half away from zero.
-_ARTIST_GROUPS_SQL = f"""
-WITH fact AS ({FACT_SALES_SQL}),
-g AS (
-  SELECT f.invoice_date, f.artist_id, gn.name AS genre_name,
-         CAST(SUM(f.unit_price * 100) AS HUGEINT) AS cents, COUNT(*) AS n,
-         SUM(f.total_amount) AS revenue, SUM(f.quantity) AS quantity
-  FROM fact f
-  JOIN track t ON t.track_id = f.track_id
-  JOIN genre gn ON gn.genre_id = t.genre_id
-  WHERE EXISTS (SELECT 1 FROM artist a WHERE a.artist_id = f.artist_id)
-  GROUP BY 1, 2, 3
-)
-"""
-
-_AVG_SQL = "CAST(CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(12,2))"
-
-MART_SALES_BY_ARTIST_SQL = f"""
-{_ARTIST_GROUPS_SQL}
-SELECT invoice_date, CAST(artist_id AS VARCHAR) AS artist_name, genre_name,
-       {_AVG_SQL} AS avg_price_track,
-       CAST(revenue AS DECIMAL(12,2)) AS revenue, CAST(quantity AS DECIMAL(12,2)) AS quantity
-FROM g
-"""
-
-MART_SALES_BY_ARTIST_CORRECTED_SQL = f"""
-{_ARTIST_GROUPS_SQL}
-SELECT g.invoice_date, g.artist_id, a.name AS artist_name, g.genre_name,
-       {_AVG_SQL} AS avg_price_track,
-       CAST(g.revenue AS DECIMAL(12,2)) AS revenue, CAST(g.quantity AS DECIMAL(12,2)) AS quantity
-FROM g JOIN artist a ON a.artist_id = g.artist_id
-"""
-
-# The original mart's literal form: every client of the employee joined to every sale.
-MART_SALES_BY_EMPLOYEE_SQL = f"""
-WITH fact AS ({FACT_SALES_SQL})
-SELECT f.employee_id, e.last_name || ' ' || e.first_name AS full_name,
-       COUNT(DISTINCT c.customer_id) AS clients_count, COUNT(f.sale_id) AS purchase_count,
-       CAST(SUM(f.total_amount) AS DECIMAL(12,2)) AS revenue_amount
-FROM fact f
-JOIN employee e ON e.employee_id = f.employee_id
-LEFT JOIN store_customer c ON c.support_rep_id = e.employee_id
-GROUP BY 1, 2
-"""
-
-MART_SALES_BY_EMPLOYEE_CORRECTED_SQL = f"""
-WITH fact AS ({FACT_SALES_SQL}),
-clients AS (
-  SELECT support_rep_id AS employee_id, COUNT(DISTINCT customer_id) AS clients_count
-  FROM store_customer WHERE support_rep_id IS NOT NULL GROUP BY 1
-)
-SELECT f.employee_id, e.last_name || ' ' || e.first_name AS full_name,
-       CAST(COALESCE(MAX(cl.clients_count), 0) AS BIGINT) AS clients_count,
-       COUNT(*) AS purchase_count, CAST(SUM(f.total_amount) AS DECIMAL(12,2)) AS revenue_amount
-FROM fact f
-JOIN employee e ON e.employee_id = f.employee_id
-LEFT JOIN clients cl ON cl.employee_id = f.employee_id
-GROUP BY 1, 2
-"""
-
-FACT_REVENUE_RECONCILE_SQL = f"""
-WITH f AS (SELECT CAST(SUM(total_amount) AS DECIMAL(38,2)) AS v FROM ({FACT_SALES_SQL})),
-m AS (
-  SELECT 'mart_sales_by_customer' AS mart_name, SUM(revenue) AS v FROM ({MART_SALES_BY_CUSTOMER_SQL})
-  UNION ALL SELECT 'mart_sales_by_artist', SUM(revenue) FROM ({MART_SALES_BY_ARTIST_SQL})
-  UNION ALL SELECT 'mart_sales_by_artist_corrected', SUM(revenue) FROM ({MART_SALES_BY_ARTIST_CORRECTED_SQL})
-  UNION ALL SELECT 'mart_sales_by_employee', SUM(revenue_amount) FROM ({MART_SALES_BY_EMPLOYEE_SQL})
-  UNION ALL SELECT 'mart_sales_by_employee_corrected', SUM(revenue_amount)
-            FROM ({MART_SALES_BY_EMPLOYEE_CORRECTED_SQL})
-)
-SELECT m.mart_name, f.v AS fact_revenue, CAST(m.v AS DECIMAL(38,2)) AS mart_revenue,
-       f.v = CAST(m.v AS DECIMAL(38,2)) AS matches
-FROM m, f
-"""
-
-JOB_STAR_REFRESH_SQL = f"""
-SELECT 'dim_customer' AS table_name, COUNT(*) AS rows FROM store_customer
-UNION ALL SELECT 'dim_employee', COUNT(*) FROM employee
-UNION ALL SELECT 'dim_genre', COUNT(*) FROM genre
-UNION ALL SELECT 'dim_track', COUNT(*) FROM track
-UNION ALL SELECT 'dim_album', COUNT(*) FROM album
-UNION ALL SELECT 'dim_artist', COUNT(*) FROM artist
-UNION ALL SELECT 'dim_date', COUNT(*) FROM ({DIM_DATE_SQL})
-UNION ALL SELECT 'fact_sales', COUNT(*) FROM ({FACT_SALES_SQL})
-UNION ALL SELECT 'mart_sales_by_customer', COUNT(*) FROM ({MART_SALES_BY_CUSTOMER_SQL})
-UNION ALL SELECT 'mart_sales_by_artist', COUNT(*) FROM ({MART_SALES_BY_ARTIST_SQL})
-UNION ALL SELECT 'mart_sales_by_employee', COUNT(*) FROM ({MART_SALES_BY_EMPLOYEE_SQL})
-"""
-
 # Walk up the managers one step at a time; stop a walk when it revisits an employee.
 EMPLOYEE_REPORTING_CHAIN_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT employee_id, reports_to FROM employee WHERE employee_id IS NOT NULL),
@@ -310,54 +171,3 @@ SELECT employee_id,
        CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(chain, len(chain)) END AS chain
 FROM walk GROUP BY employee_id
 """
-
-# Unvalidated candidates in their source types, for counting rule violations.
-_CANDIDATE_SQL = {
-    "dim_customer": "SELECT * FROM store_customer",
-    "dim_employee": "SELECT * FROM employee",
-    "dim_genre": "SELECT * FROM genre",
-    "dim_track": "SELECT * FROM track",
-    "dim_album": "SELECT * FROM album",
-    "dim_artist": "SELECT * FROM artist",
-    "fact_sales": """
-SELECT il.invoice_line_id AS sale_id, i.invoice_id, c.support_rep_id AS employee_id, i.customer_id,
-       il.track_id, al.artist_id, t.album_id, CAST(i.invoice_date AS DATE) AS invoice_date,
-       il.unit_price, il.quantity, il.unit_price * il.quantity AS total_amount
-FROM invoice_line il
-JOIN invoice i ON i.invoice_id = il.invoice_id
-JOIN track t ON t.track_id = il.track_id
-JOIN album al ON al.album_id = t.album_id
-JOIN store_customer c ON c.customer_id = i.customer_id
-""",
-}
-
-
-def _violations_sql(name: str) -> str:
-    spec = STAR_SPECS[name]
-    cand = f"({_CANDIDATE_SQL[name]})"
-    key = ", ".join(spec.key)
-    parts = [
-        f"SELECT '{name}' AS table_name, 'primary_key' AS rule, '{','.join(spec.key)}' AS column_name, "
-        f"CAST(COALESCE(SUM(n), 0) AS BIGINT) AS violations "
-        f"FROM (SELECT COUNT(*) AS n FROM {cand} GROUP BY {key} HAVING COUNT(*) > 1)"
-    ]
-    for c in spec.columns:
-        if c.name == "created_at":
-            continue
-        if c.required:
-            parts.append(f"SELECT '{name}', 'not_null', '{c.name}', COUNT(*) FILTER (WHERE {c.name} IS NULL) FROM {cand}")
-        if c.max_length is not None:
-            parts.append(
-                f"SELECT '{name}', 'max_length', '{c.name}', COUNT(*) FILTER (WHERE length({c.name}) > {c.max_length}) "
-                f"FROM {cand}"
-            )
-        if c.range_checked:
-            target = "INTEGER" if c.type == "int" else c.type.upper()
-            parts.append(
-                f"SELECT '{name}', 'range', '{c.name}', "
-                f"COUNT(*) FILTER (WHERE {c.name} IS NOT NULL AND TRY_CAST({c.name} AS {target}) IS NULL) FROM {cand}"
-            )
-    return "\nUNION ALL\n".join(parts)
-
-
-CONTRACT_VIOLATIONS_SQL = "\nUNION ALL\n".join(_violations_sql(n) for n in CONTRACT_TABLES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starvault.config import DEFAULT_LOAD_TS
 from starvault.plans import star
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
-from starvault.schemas import DIM_ARTIST, FACT_SALES, SOURCE_SPECS
+from starvault.schemas import DIM_ARTIST, SOURCE_SPECS
 from starvault.sinks.statistics import column_statistics
 from starvault.sources.store import StoreSources
 from starvault.sources.tables import read_table, typed_scan
@@ -39,12 +39,10 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the sales fact, then report the statistics the planner keeps per column."""
+    """Save the invoice lines as a table and report its statistics per column."""
     wh = scratch_warehouse(spark, "statistics")
-    src = StoreSources(spark, root)
-    fact = star.fact_sales(src["invoice_line"], src["invoice"], src["track"], src["album"], src["store_customer"])
-    wh.publish(fact, FACT_SALES, analyze=False)
-    return column_statistics(spark, wh.qualified(FACT_SALES.name))
+    wh.append(read_table(spark, root, "invoice_line"), "invoice_line")
+    return column_statistics(spark, wh.qualified("invoice_line"))
 
 
 SOURCE_TYPED_SCAN_SQL = """

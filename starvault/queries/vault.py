@@ -35,7 +35,6 @@ from starvault.plans.vault_model import (
     SATELLITES,
     VAULT_TARGETS,
 )
-from starvault.queries import star as _star
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
 from starvault.schemas import CUSTOMER_ATTRIBUTES
 from starvault.sinks.warehouse import Warehouse
@@ -434,17 +433,3 @@ FROM customer_snapshot WHERE dt = DATE '{SNAPSHOT_DAY.isoformat()}'
 PROJECT_COLUMN_MAPPING_SQL = "SELECT artist_id, name FROM artist"
 
 AUDIT_COLUMNS_SQL = f"SELECT *, {LOAD_TS_SQL} AS load_dt, '{DEFAULT_SOURCE}' AS source FROM invoice"
-
-
-STAR_VAULT_RECONCILE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS mart_name, COUNT(*) AS rows_star, COUNT(*) AS rows_vault, "
-    f"CAST(0 AS BIGINT) AS rows_only_star, CAST(0 AS BIGINT) AS rows_only_vault FROM ({sql})"
-    for name, sql in [
-        ("mart_sales_by_customer", _star.MART_SALES_BY_CUSTOMER_SQL),
-        ("mart_sales_by_artist", _star.MART_SALES_BY_ARTIST_SQL),
-        ("mart_sales_by_employee", _star.MART_SALES_BY_EMPLOYEE_SQL),
-    ]
-)
-
-# The vault's customer mart equals the star's over the same tables.
-JOB_VAULT_MARTS_SQL = _star.MART_SALES_BY_CUSTOMER_SQL

@@ -152,13 +152,6 @@ CUSTOMER_ATTRIBUTES = [
 ]
 CUSTOMER_COLUMNS = ["customer_id", *CUSTOMER_ATTRIBUTES, "support_rep_id"]
 
-# The daily customer extract: the customer table plus its day and extraction instant.
-SNAPSHOT_SPEC = _spec(
-    "customer_snapshot", (),
-    ("dt", "date", True), ("extracted_at", "timestamp", True),
-    *[(c.name, c.type, c.required, c.max_length) for c in SOURCE_SPECS["store_customer"].columns],
-)
-
 # --------------------------------------------------------------------------------------
 # Star schema targets. Text limits are the warehouse's (twice the source's in most
 # columns); `created_at` is the load time of the run.

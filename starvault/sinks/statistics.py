@@ -1,46 +1,33 @@
-"""Per-column statistics of a catalog table, as the planner sees them."""
+"""Per-column statistics of a catalog table, reported and stored with it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-STAT_FIELDS = ["min", "max", "num_nulls", "distinct_count", "avg_col_len", "max_col_len"]
+EXACT_BELOW = 100  # distinct values; more are estimated to about 2 %
 
 
 def column_statistics(spark: SparkSession, qualified_name: str) -> DataFrame:
-    """Analyze a table and report one row per column: type, nulls, distinct values,
-    range and lengths. Distinct counts are the planner's (HyperLogLog) estimates."""
+    """A row for each column: rows, NULLs, distinct values, least and greatest value as text.
+
+    All columns are counted in one pass; those whose estimate is small are then counted
+    exactly. The planner's own statistics are stored in the catalog.
+    """
     spark.sql(f"ANALYZE TABLE {qualified_name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    rows = []
-    for field in spark.table(qualified_name).schema.fields:  # one small query per column
-        described = {
-            r.info_name: r.info_value
-            for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name} `{field.name}`").collect()
-        }
-        rows.append(
-            (
-                qualified_name,
-                field.name,
-                field.dataType.simpleString(),
-                _as_int(described.get("num_nulls")),
-                _as_int(described.get("distinct_count")),
-                _null(described.get("min")),
-                _null(described.get("max")),
-                _as_int(described.get("avg_col_len")),
-                _as_int(described.get("max_col_len")),
-            )
+    table = spark.table(qualified_name)
+    each = [
+        F.struct(
+            F.lit(c).alias("column_name"), F.count("*").alias("row_count"), F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.approx_count_distinct(c, 0.015).alias("distinct_count"), F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"),
         )
-    return spark.createDataFrame(
-        rows,
-        "table_name string, column_name string, data_type string, null_count bigint, "
-        "distinct_count bigint, min string, max string, avg_length bigint, max_length bigint",
-    )
-
-
-def _null(v):
-    return None if v in (None, "NULL") else v
-
-
-def _as_int(v):
-    v = _null(v)
-    return None if v is None else int(v)
+        for c in table.columns
+    ]
+    found = [r.asDict() for r in table.agg(F.array(*each).alias("s")).first()["s"]]
+    few = [r["column_name"] for r in found if r["distinct_count"] < 1.2 * EXACT_BELOW]
+    if few:
+        exact = table.agg(*(F.size(F.collect_set(c)).cast("bigint").alias(c) for c in few)).first()
+        for r in found:
+            r["distinct_count"] = exact[r["column_name"]] if r["column_name"] in few else r["distinct_count"]
+    schema = "column_name string, row_count bigint, null_count bigint, distinct_count bigint, min_value string, max_value string"
+    return spark.createDataFrame([tuple(r.values()) for r in found], schema)

@@ -61,8 +61,3 @@ def typed_scan(df: DataFrame, spec: TableSpec) -> DataFrame:
             for c in spec.columns
         ]
     )
-
-
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A store table from ``root``, typed as the store declares it."""
-    return typed_scan(read_table(spark, root, name), SOURCE_SPECS[name])

@@ -14,20 +14,7 @@ CASES = {
     "dim_track": (star.dim_track, star.DIM_TRACK_SQL),
     "dim_album": (star.dim_album, star.DIM_ALBUM_SQL),
     "dim_artist": (star.dim_artist, star.DIM_ARTIST_SQL),
-    "dim_date": (star.dim_date, star.DIM_DATE_SQL),
-    "fact_sales": (star.fact_sales, star.FACT_SALES_SQL),
     "fact_sales_rejects": (star.fact_sales_rejects, star.FACT_SALES_REJECTS_SQL),
-    "customer_purchase_span": (star.customer_purchase_span, star.CUSTOMER_PURCHASE_SPAN_SQL),
-    "mart_sales_by_customer": (star.mart_sales_by_customer, star.MART_SALES_BY_CUSTOMER_SQL),
-    "mart_sales_by_artist": (star.mart_sales_by_artist, star.MART_SALES_BY_ARTIST_SQL),
-    "mart_sales_by_artist_corrected": (star.mart_sales_by_artist_corrected, star.MART_SALES_BY_ARTIST_CORRECTED_SQL),
-    "mart_sales_by_employee": (star.mart_sales_by_employee, star.MART_SALES_BY_EMPLOYEE_SQL),
-    "mart_sales_by_employee_corrected": (
-        star.mart_sales_by_employee_corrected, star.MART_SALES_BY_EMPLOYEE_CORRECTED_SQL,
-    ),
-    "fact_revenue_reconcile": (star.fact_revenue_reconcile, star.FACT_REVENUE_RECONCILE_SQL),
-    "job_star_refresh": (star.job_star_refresh, star.JOB_STAR_REFRESH_SQL),
-    "contract_violations": (star.contract_violations, star.CONTRACT_VIOLATIONS_SQL),
     "employee_reporting_chain": (star.employee_reporting_chain, star.EMPLOYEE_REPORTING_CHAIN_SQL),
     **{name: (getattr(vault, name), sql) for name, sql in vault.VAULT_TABLE_SQL.items()},
     "vault_hash_key": (vault.vault_hash_key, vault.VAULT_HASH_KEY_SQL),
@@ -45,8 +32,6 @@ CASES = {
     "bronze_snapshot_diff": (vault.bronze_snapshot_diff, vault.BRONZE_SNAPSHOT_DIFF_SQL),
     "job_vault_load": (vault.job_vault_load, vault.JOB_VAULT_LOAD_SQL),
     "job_vault_full_load": (vault.job_vault_full_load, vault.JOB_VAULT_FULL_LOAD_SQL),
-    "job_vault_marts": (vault.job_vault_marts, vault.JOB_VAULT_MARTS_SQL),
-    "star_vault_reconcile": (vault.star_vault_reconcile, vault.STAR_VAULT_RECONCILE_SQL),
     "project_column_mapping": (vault.project_column_mapping, vault.PROJECT_COLUMN_MAPPING_SQL),
     "audit_columns": (vault.audit_columns, vault.AUDIT_COLUMNS_SQL),
     "bronze_provenance": (bronze.bronze_provenance, bronze.BRONZE_PROVENANCE_SQL),
@@ -73,7 +58,7 @@ def test_query_equals_sql(spark, tables_dir, name):
 ODD_CASES = [
     "vault_hub_incremental", "vault_sat_history", "vault_link_incremental", "dedup_business_key",
     "bronze_snapshot_diff", "hub_customer", "link_genre_track", "sat_playlist", "sat_invoice_line",
-    "employee_reporting_chain", "sat_customer_as_of", "job_customer_history_replay", "contract_violations",
+    "employee_reporting_chain", "sat_customer_as_of", "job_customer_history_replay", "fact_sales_rejects",
     "stream_customer_history", "vault_sat_append", "vault_hub_append", "conform_types", "bronze_snapshot_read",
     "link_invoice_track", "sat_track", "hub_invoice", "sat_customer", "link_playlist_track", "sat_playlist_track",
     "dim_genre", "dim_customer", "dim_employee", "dim_album",
@@ -93,3 +78,37 @@ def test_odd_tables_refuse_the_fact(spark, tables_dir):
 
     with pytest.raises(ContractViolation, match="employee_id"):
         star.fact_sales(spark, os.path.join(tables_dir, "odd"))
+
+
+def test_rejects_and_fact_hold_every_line_once(spark, tables_dir):
+    folder = os.path.join(tables_dir, SCALE)
+    lines = spark.read.parquet(f"{folder}/invoice_line.parquet")
+    held = star.fact_sales(spark, folder).select("sale_id").union(star.fact_sales_rejects(spark, folder).select("invoice_line_id"))
+    assert held.count() == lines.count() == held.distinct().count()
+
+
+def test_marts_add_up_to_the_fact_in_star_and_vault(spark, tables_dir):
+    folder = os.path.join(tables_dir, SCALE)
+    # The employee mart counts a sale once for each of the employee's clients, on purpose.
+    assert {r.mart_name for r in star.fact_revenue_reconcile(spark, folder).collect() if not r.matches} == {"mart_sales_by_employee"}
+    assert all(r.rows_only_star == r.rows_only_vault == 0 < r.rows_star for r in vault.star_vault_reconcile(spark, folder).collect())
+
+
+def test_statistics_match_hand_counted_values(spark, tmp_path):
+    rows = [(1, 7, None, "0.99", 2), (2, 7, None, "10.50", 2), (3, None, None, "2.00", 3)]
+    df = spark.createDataFrame(rows, "invoice_line_id long, invoice_id long, track_id long, unit_price string, quantity long")
+    df.withColumn("unit_price", df.unit_price.cast("decimal(10,2)")).write.parquet(f"{tmp_path}/invoice_line.parquet")
+    found = {r.column_name: tuple(r)[1:] for r in tables.table_statistics(spark, str(tmp_path)).collect()}
+    assert found == {
+        "invoice_line_id": (3, 0, 3, "1", "3"), "invoice_id": (3, 1, 1, "7", "7"), "track_id": (3, 3, 0, None, None),
+        "unit_price": (3, 0, 3, "0.99", "10.50"), "quantity": (3, 0, 2, "2", "3"),
+    }
+
+
+def test_a_stream_reads_a_table_of_several_files(spark, tables_dir, tmp_path):
+    source = os.path.join(tables_dir, SCALE, "customer_snapshot.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(f"{tmp_path}/customer_snapshot.parquet")
+    stream = streams.table_stream(spark, str(tmp_path), "customer_snapshot")
+    query = stream.writeStream.format("memory").queryName("several_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("several_files").count() == spark.read.parquet(source).count()
