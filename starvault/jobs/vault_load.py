@@ -19,8 +19,10 @@ from starvault.config import DEFAULT_LOAD_TS, DEFAULT_SOURCE, as_utc
 from starvault.operators.mapping import project_columns
 from starvault.operators.snapshots import conform_snapshot, daily_states, snapshot_day
 from starvault.plans import vault
+from starvault.plans.bronze import read_snapshot
 from starvault.plans.vault_model import HUB_BY_NAME, HUBS, LINK_BY_NAME, LINKS, SAT_BY_NAME, SATELLITES
 from starvault.schemas import CUSTOMER_COLUMNS
+from starvault.session import new_run_folder
 from starvault.sinks.warehouse import Warehouse
 from starvault.sources.store import StoreSources
 
@@ -133,15 +135,39 @@ def load_entity_day(
     load_ts: _dt.datetime = DEFAULT_LOAD_TS,
     source: str = DEFAULT_SOURCE,
 ) -> list[tuple[str, int]]:
-    """Read one day's snapshot, map it, keep the latest extracted row per key, and load
-    the entity's hub and satellite with one load time. Fails before writing anything on
-    an unknown entity or a missing day."""
-    ent = entity(entity_name)
+    """Load one entity from the rows of ``day`` in a snapshot with a ``dt`` column (see
+    :func:`load_entity`). Fails before writing anything on an unknown entity or a missing day."""
+    entity(entity_name)
     if "support_rep_id" in snapshot.columns:
         snapshot = conform_snapshot(snapshot)
-    day_rows = snapshot_day(snapshot, day)
+    return load_entity(wh, entity_name, snapshot_day(snapshot, day), load_ts, source)
+
+
+def load_entity_from_raw(
+    wh: Warehouse,
+    entity_name: str,
+    raw_root: str,
+    day: _dt.date,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    source: str = DEFAULT_SOURCE,
+) -> list[tuple[str, int]]:
+    """Load one entity from its snapshot of ``day`` in the dated raw layer."""
+    return load_entity(wh, entity(entity_name).name, read_snapshot(wh.spark, raw_root, entity_name, day), load_ts, source)
+
+
+def load_entity(
+    wh: Warehouse,
+    entity_name: str,
+    day_rows: DataFrame,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    source: str = DEFAULT_SOURCE,
+) -> list[tuple[str, int]]:
+    """Map one day's rows, keep the latest extracted one per key, and load the entity's hub
+    and satellite with one load time; a date that the satellite refuses leaves both as they are."""
+    ent = entity(entity_name)
     ordered = [dst for dst, _ in ent.columns]
-    mapped = project_columns(day_rows, [*ent.columns, ("extracted_at", "extracted_at")])
+    extracted_at = "extracted_at" if "extracted_at" in day_rows.columns else "_extracted_at"  # as the raw layer names it
+    mapped = project_columns(day_rows, [*ent.columns, ("extracted_at", extracted_at)])
     latest = (
         mapped.where(F.col(ent.business_key).isNotNull())
         .groupBy(ent.business_key)
@@ -149,6 +175,7 @@ def load_entity_day(
         .select(ent.business_key, "_s.*")
     )
     batch = batch_at(latest, load_ts)
+    vault.accept_dates(wh, SAT_BY_NAME[ent.satellite], batch, single_date=True)
     hub_added = load_target(wh, ent.hub, batch, source, single_date=True)
     sat_added = load_target(wh, ent.satellite, batch, source, single_date=True)
     return [(ent.hub, hub_added), (ent.satellite, sat_added)]
@@ -177,10 +204,16 @@ def replay_customer_history(
     is resumed by running it again. Returns one row per (dt, table_name) with the rows
     that day added, read from the tables themselves so a resumed run reports the same.
     """
-    states = daily_states(snapshot)
     if through is not None:
-        states = states.where(F.col("dt") <= F.lit(through))
+        snapshot = snapshot.where(F.col("dt") <= F.lit(through))
+    # Written once: every target and the report read the states.
+    folder = new_run_folder(spark, "customer-states")
+    daily_states(snapshot).write.parquet(folder)
+    states = spark.read.parquet(folder)
     targets = targets or CUSTOMER_HISTORY_TARGETS
+    for name in targets:
+        if name in SAT_BY_NAME:
+            vault.accept_dates(wh, SAT_BY_NAME[name], states)
     for name in targets:
         load_target(wh, name, states, source)
     days = states.select("dt", "load_dt").distinct()

@@ -10,34 +10,29 @@ ever broadcast.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes per key value by type, for sizing a broadcast; text keys here are 64-character hashes.
 _KEY_BYTES = {"long": 8, "integer": 4, "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 64, "decimal": 16}
 _MIN_KEY_BYTES = 8
-# Hard ceiling on broadcast keys, whatever the byte threshold says.
-MAX_BROADCAST_KEYS = 20_000_000
-
 
 def _threshold_bytes(df: DataFrame) -> int:
-    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        value = 10 * 1024 * 1024
-    return value
+    """The session's broadcast threshold in bytes; it may carry a unit (``2MB``, ``512k``)."""
+    raw = str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)i?b?", raw).groups()
+    return int(number) << (10 * " kmgtp".index(unit or " "))
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame | None:
-    """``keys`` marked for broadcast if its counted size fits, else None."""
+    """``keys`` marked for broadcast if its counted size fits the session's threshold, else None."""
     limit = _threshold_bytes(keys)
     if limit <= 0:
         return None
     width = max(sum(_KEY_BYTES.get(f.dataType.typeName(), 16) for f in keys.schema.fields), _MIN_KEY_BYTES)
-    max_rows = min(limit // width, MAX_BROADCAST_KEYS)
-    n = keys.limit(max_rows + 1).count()
-    return F.broadcast(keys) if n <= max_rows else None
+    return F.broadcast(keys) if keys.count() <= limit // width else None
 
 
 def restrict_to_keys(table: DataFrame, batch_keys: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -48,37 +43,36 @@ def restrict_to_keys(table: DataFrame, batch_keys: DataFrame, key_cols: list[str
     return table.join(small, key_cols, "left_semi")
 
 
-# A key is hot when this many rows share it: more than one task should hold.
-HOT_KEY_ROWS = 2_000_000
-# At most this many hot keys are split off (the heaviest); the rest stay in the shuffle join.
-MAX_HOT_KEYS = 1000
+# A key is hot when it holds this share of the rows, so at most 1 / HOT_SHARE keys are.
+HOT_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """The heaviest values of ``key`` with at least ``min_rows`` rows (a bounded top-k).
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Every value of ``key`` that holds at least ``share`` of the rows, and perhaps some that do not.
 
-    Counting is pre-aggregated per task before the shuffle, so a key holding a third of
-    all rows costs one small row per task here.
+    One pass over the key column without a shuffle; at most ``1 / share`` values return.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") >= min_rows).orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [r[key] for r in top]
+    found = df.where(F.col(key).isNotNull()).select(key).freqItems([key], share).first()
+    return list(found[0] or [])
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                    min_rows: int = HOT_KEY_ROWS, probe: DataFrame | None = None) -> DataFrame:
+                    share: float = HOT_SHARE, probe: DataFrame | None = None) -> DataFrame:
     """``big.join(small, key, how)`` for a many-to-one lookup whose key may be hot in ``big``.
 
-    Rows of ``big`` under a hot key are joined to a broadcast of just those keys' rows of
-    ``small`` (bounded by the number of hot keys), so they never gather in one task; all
-    other rows take the ordinary shuffle join. Without hot keys this is the plain join.
-    Hot keys are counted on ``probe`` when given: a cheap input that ``big`` is derived
-    from by inner joins (every key hot in ``big`` is hot there too).
+    One join on the key and a salt: rows of ``big`` under a hot key are dealt over as many
+    salts as there are shuffle partitions, and only the hot keys' rows of ``small`` are
+    repeated once per salt; every other row has salt 0. The salt is a hash of the row, so a
+    repeated task deals its rows alike. Hot keys are looked for in ``probe`` when given: a
+    cheap input that ``big`` is derived from by inner joins.
     """
-    hot = hot_keys(probe if probe is not None else big, key, min_rows)
+    hot = hot_keys(probe if probe is not None else big, key, share)
     if not hot:
         return big.join(small, key, how)
+    salts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(F.col(key).isNull() | ~is_hot).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    dealt = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    repeated = small.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starvault.functions.text import full_name
-from starvault.plans.lookups import skew_aware_join
 
 
 def sales_by_customer(fact: DataFrame, customer: DataFrame) -> DataFrame:
@@ -50,17 +49,19 @@ def exact_average(total_cents: str, n: str) -> Column:
 
 
 def _artist_genre_totals(fact: DataFrame, track: DataFrame, genre: DataFrame, artist: DataFrame) -> DataFrame:
-    sales = fact.select("invoice_date", "artist_id", "track_id", "unit_price", "total_amount", "quantity")
+    sales = fact.groupBy("invoice_date", "artist_id", "track_id").agg(
+        F.sum((F.col("unit_price") * 100).cast("decimal(38,0)")).alias("_price_cents"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum(F.col("quantity").cast("decimal(38,0)")).alias("quantity"),
+    )
     rows = (
-        skew_aware_join(sales, track.select("track_id", "genre_id"), "track_id")
+        sales.join(track.select("track_id", "genre_id"), "track_id")
         .join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
         .join(artist.select("artist_id").distinct(), "artist_id", "left_semi")
     )
     return rows.groupBy("invoice_date", "artist_id", "genre_name").agg(
-        F.sum((F.col("unit_price") * 100).cast("decimal(38,0)")).alias("_price_cents"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum(F.col("quantity").cast("decimal(38,0)")).alias("quantity"),
+        *[F.sum(c).cast(sales.schema[c].dataType).alias(c) for c in ("_price_cents", "_n", "revenue", "quantity")]
     )
 
 

@@ -100,8 +100,7 @@ def dim_date(
 
 def invoices_with_representative(invoice: DataFrame, customer: DataFrame) -> DataFrame:
     """Each invoice with its customer's current representative (invoices of unknown
-    customers drop out). A customer with a large share of invoices is split off and
-    joined by broadcast."""
+    customers drop out). Invoices of a customer with a large share are dealt over many tasks."""
     return skew_aware_join(
         invoice.select("invoice_id", "customer_id", "invoice_date"),
         customer.select("customer_id", F.col("support_rep_id").alias("employee_id")),
@@ -126,8 +125,8 @@ def fact_sales(
 
     The two small-to-large enrichments (invoice with customer, track with album) are
     joined first, so the line table, the largest, is shuffled only for its two joins.
-    A hot track (a best seller holding a large share of lines) or a hot customer is split
-    off and joined by broadcast of its few lookup rows (:func:`skew_aware_join`).
+    The rows of a hot track (a best seller holding a large share of lines) or a hot customer
+    are dealt over many tasks (:func:`skew_aware_join`).
     ``total_amount`` is the exact product of the line's price and quantity.
     """
     lines = invoice_line.select("invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity")
@@ -167,9 +166,9 @@ def fact_sales_rejects(
     columns are read; every lookup is a left join on a deduplicated key set, so no line
     is repeated or lost.
     """
+    known = customer.select("customer_id").distinct().withColumn("_has_customer", F.lit(True))
     inv = (
-        invoice.select("invoice_id", "customer_id")
-        .join(customer.select("customer_id").distinct().withColumn("_has_customer", F.lit(True)), "customer_id", "left")
+        skew_aware_join(invoice.select("invoice_id", "customer_id"), known, "customer_id", "left")
         .groupBy("invoice_id")
         .agg(F.max(F.coalesce("_has_customer", F.lit(False))).alias("_has_customer"))
         .withColumn("_has_invoice", F.lit(True))
@@ -181,11 +180,8 @@ def fact_sales_rejects(
         .agg(F.max(F.coalesce("_has_album", F.lit(False))).alias("_has_album"))
         .withColumn("_has_track", F.lit(True))
     )
-    checked = (
-        invoice_line.select("invoice_line_id", "invoice_id", "track_id")
-        .join(inv, "invoice_id", "left")
-        .join(trk, "track_id", "left")
-    )
+    lines = invoice_line.select("invoice_line_id", "invoice_id", "track_id")
+    checked = skew_aware_join(lines.join(inv, "invoice_id", "left"), trk, "track_id", "left", probe=lines)
     reason = (
         F.when(F.col("_has_invoice").isNull(), "no_invoice")
         .when(F.col("_has_track").isNull(), "no_track")
@@ -202,7 +198,7 @@ def customer_purchase_span(fact: DataFrame) -> DataFrame:
 
     The span is aggregated per customer first (partial aggregation, so a customer with
     a large share of sales costs one small row per task) and joined back with hot
-    customers split off, instead of a window that would put all of one customer's sales
+    customers dealt over many tasks, instead of a window that would put all of one customer's sales
     in one task.
     """
     span = fact.groupBy("customer_id").agg(

@@ -12,8 +12,10 @@ decision is taken per key in load-date order:
 * **satellite** (:func:`load_satellite`): a new version is stored for a key when its
   ``hash_diff`` differs from the key's previous version (its latest stored version for
   the first date of the batch, the batch's previous date after that). Dates at or before
-  the key's latest stored version are already loaded and add nothing; a batch whose
-  newest date is older than the table's newest is refused.
+  the key's latest stored version are already loaded and add nothing. The table
+  ``<satellite>_loads`` lists the dates accepted so far; a batch with a date that is not
+  among them and older than the newest is refused whole. :func:`rebuild_history` puts
+  states that arrive late where they belong.
 
 Reruns and restarts are therefore idempotent: the same batch loaded twice adds nothing,
 and a load stopped half way is completed by loading its batch again. NULL business keys
@@ -29,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from starvault.functions.hashing import composite_hash, field_text, hub_hash
 from starvault.plans.lookups import broadcast_if_small
@@ -190,7 +193,9 @@ def satellite_rows(batch: DataFrame, spec: SatSpec, single_date: bool = False) -
     identity) needs no further shuffle.
     """
     types = {f.name: f.dataType for f in batch.schema.fields}
-    attrs = [F.col(a) for a in spec.attributes] + [
+    # Whole numbers are stored as bigint, whatever width the batch comes in.
+    wide = lambda a: F.col(a).cast("bigint").alias(a) if types.get(a) == IntegerType() else F.col(a)
+    attrs = [wide(a) for a in spec.attributes] + [
         F.lit(None).cast(t).alias(a) for a, t in spec.empty_attributes
     ]
     attr_names = list(spec.attributes) + [a for a, _ in spec.empty_attributes]
@@ -240,20 +245,23 @@ def satellite_changes(
     )
 
 
-def refuse_stale(batch: DataFrame, existing: DataFrame | None, name: str) -> None:
-    """Refuse a batch whose newest load date is older than the table's newest.
+def accept_dates(wh: Warehouse, spec: SatSpec, batch: DataFrame, single_date: bool = False) -> None:
+    """Note the batch's load dates as accepted, or refuse the batch before anything is written.
 
-    Both maxima read one column; the batch's is taken before any hashing or grouping.
+    Refused are a batch whose newest date is older than the newest accepted one, and one with
+    an older date that was never accepted. Dates are noted before their rows are written, so
+    a load that stopped half way can be run again.
     """
-    if existing is None:
-        return
-    newest_stored = existing.agg(F.max("load_dt")).first()[0]
-    newest_batch = batch.agg(F.max("load_dt")).first()[0]
-    if newest_stored is not None and newest_batch is not None and newest_batch < newest_stored:
-        raise StaleSnapshot(
-            f"{name}: snapshot of {newest_batch} is older than the loaded {newest_stored}; "
-            "rebuild from the raw layer instead"
-        )
+    dates = batch.select(F.unix_micros("load_dt").alias("date")).where("date is not null")
+    dates = {r.date for r in (dates.limit(1) if single_date else dates.distinct()).collect()}
+    log = wh.read_or_none(f"{spec.name}_loads")
+    accepted = {r[0] for r in log.select(F.unix_micros("load_dt")).collect()} if log is not None else set()
+    new = dates - accepted
+    if accepted and dates and min({max(dates), *new}) < max(accepted):
+        raise StaleSnapshot(f"{spec.name}: the batch holds a date older than the newest loaded; rebuild from the raw layer instead")
+    if new:
+        rows = wh.spark.createDataFrame([(d,) for d in sorted(new)], "date bigint")
+        wh.append(rows.select(F.timestamp_micros("date").alias("load_dt")).coalesce(1), f"{spec.name}_loads")
 
 
 def load_satellite(
@@ -267,27 +275,45 @@ def load_satellite(
 ) -> int:
     """Append new versions; return rows added.
 
-    With ``refuse_older`` a batch older than the table's newest load is an error; without
-    it (streams, where late rows are expected) such rows simply add nothing. Callers
+    With ``refuse_older`` a batch with an older date than the newest load is an error (see
+    :func:`accept_dates`); streams, which place late rows themselves, leave it out. Callers
     whose batch carries one load date for every row say so with ``single_date``, which
     spares the per-identity ordering. With ``probe_small`` the stored versions are read
     only for the batch's identities when those are proven few (see :func:`_unseen`).
     """
+    if refuse_older:
+        accept_dates(wh, spec, batch, single_date)
     versions = satellite_rows(batch, spec, single_date)
     existing = wh.read_or_none(spec.name, spec.identity)
-    if refuse_older:
-        refuse_stale(batch, existing, spec.name)
     if existing is not None and probe_small:
         small = broadcast_if_small(versions.select(*spec.identity).distinct())
         if small is not None:
             existing = existing.join(small, spec.identity, "left_semi")
-    attr_names = list(spec.attributes) + [a for a, _ in spec.empty_attributes]
-    rows = satellite_changes(versions, spec, existing, single_date).select(
-        *spec.identity, *attr_names, "hash_diff", "load_dt", F.lit(source).alias("source")
-    )
+    rows = _stored_columns(satellite_changes(versions, spec, existing, single_date), spec, source)
     return wh.append(rows, spec.name, bucket_by=spec.identity)
 
 
+def _stored_columns(rows: DataFrame, spec: SatSpec, source: str) -> DataFrame:
+    attr_names = list(spec.attributes) + [a for a, _ in spec.empty_attributes]
+    return rows.select(*spec.identity, *attr_names, "hash_diff", "load_dt", F.lit(source).alias("source"))
+
+
+def rebuild_history(wh: Warehouse, spec: SatSpec, states: DataFrame, source: str) -> None:
+    """Work out anew the versions of every key in ``states``, which holds all states known of them.
+
+    Stored versions of dates that ``states`` lacks (from earlier loads) count as states too.
+    Other keys keep their rows. The table is swapped once its new rows are complete.
+    """
+    ident = spec.identity
+    versions = satellite_rows(states, spec)
+    existing = wh.table(spec.name)
+    touched = versions.select(*ident).distinct()
+    earlier = existing.join(touched, ident, "left_semi").join(versions.select(*ident, "load_dt"), [*ident, "load_dt"], "left_anti")
+    rows = satellite_changes(versions.unionByName(earlier.drop("source")), spec, None)
+    others = existing.join(touched, ident, "left_anti")
+    wh.replace(others.unionByName(_stored_columns(rows, spec, source)), spec.name, bucket_by=ident)
+
+
 def append_satellite(
     wh: Warehouse, name: str, batch: DataFrame, key: str, hk: str, columns: list[str], source: str
 ) -> int:

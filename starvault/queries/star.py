@@ -26,10 +26,10 @@ from starvault.sources.store import StoreSources
 
 
 def _refresh(spark: SparkSession, root: str, label: str, load_ts=DEFAULT_LOAD_TS,
-             warehouse: Warehouse | None = None, analyze: bool = False) -> StarRefresh:
+             warehouse: Warehouse | None = None, analyze: bool = False, typed: bool = True) -> StarRefresh:
     """A star build over the store's tables; statistics only when a job asks for them."""
     wh = warehouse or scratch_warehouse(spark, label)
-    return StarRefresh(spark, StoreSources(spark, root), wh, load_ts, analyze=analyze)
+    return StarRefresh(spark, StoreSources(spark, root, typed=typed), wh, load_ts, analyze=analyze)
 
 
 def _published(name: str):
@@ -83,7 +83,7 @@ CONTRACT_TABLES = [
 
 def contract_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rule violations of every candidate star table, one row per rule, zeros kept."""
-    refresh = _refresh(spark, root, "contract_violations")
+    refresh = _refresh(spark, root, "contract_violations", typed=False)  # count misfits, do not stop at them
     report = None
     for name in CONTRACT_TABLES:
         part = violations(refresh.candidate(name), STAR_SPECS[name], name)

@@ -196,10 +196,17 @@ def bronze_snapshot_diff(
 
 
 def job_vault_load(spark: SparkSession, root: str, entity: str = "customer", day: _dt.date = SNAPSHOT_DAY,
-                   load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Load one entity for one snapshot day into an empty vault; rows added per table."""
+                   load_ts: _dt.datetime = DEFAULT_LOAD_TS, raw_root: str | None = None) -> DataFrame:
+    """Load one entity for one snapshot day into an empty vault; rows added per table.
+
+    Customers come from their daily extract, or, like every other entity, from the dated
+    raw layer under ``raw_root``.
+    """
     wh = scratch_warehouse(spark, "vault_load")
-    report = vault_load.load_entity_day(wh, entity, _snapshot(spark, root), day, load_ts)
+    if raw_root:
+        report = vault_load.load_entity_from_raw(wh, entity, raw_root, day, load_ts)
+    else:
+        report = vault_load.load_entity_day(wh, entity, _snapshot(spark, root), day, load_ts)
     return spark.createDataFrame(report, "table_name string, rows_added bigint")
 
 

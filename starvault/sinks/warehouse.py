@@ -151,24 +151,38 @@ class Warehouse:
             self.read_or_none(name, bucket_by)  # register an existing folder with its buckets
             # The loaders' last aggregation or join is keyed by the bucket columns, so rows
             # arrive partitioned by them and each task writes its own buckets' files.
-            (
-                observed.write.format(self.format)
-                .mode("append")
-                .bucketBy(self.buckets, *bucket_by)
-                .sortBy(*bucket_by)
-                .option("path", self.path(name))
-                .saveAsTable(self.qualified(name))
-            )
+            writer = observed.write.format(self.format).mode("append").bucketBy(self.buckets, *bucket_by).sortBy(*bucket_by)
+            if not self.exists(name):
+                writer = writer.option("path", self.path(name))
+            writer.saveAsTable(self.qualified(name))
             # The rows may come from another session (a stream's batch): refresh this one's view.
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
             return int(obs.get["rows"])
-        observed.write.format(self.format).mode("append").save(self.path(name))
         if self.exists(name):
+            observed.write.format(self.format).mode("append").saveAsTable(self.qualified(name))
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         else:
+            observed.write.format(self.format).mode("append").save(self.path(name))
             self._register(name, self.path(name))
         return int(obs.get["rows"])
 
+    def replace(self, rows: DataFrame, name: str, bucket_by: list[str] | None = None) -> None:
+        """Make ``rows``, which may read the table itself, the table's only rows.
+
+        They are written beside the old ones, which stay readable until the catalog points to
+        the new folder; a later session needs the same catalog to find it.
+        """
+        version = f"v{uuid.uuid4().hex[:12]}"
+        beside = self.qualified(f"{name}_{version}")
+        location = f"{self.path(name)}/_{version}"
+        writer = rows.write.format(self.format).option("path", location)
+        if self.buckets and bucket_by:
+            writer = writer.bucketBy(self.buckets, *bucket_by).sortBy(*bucket_by)
+        writer.saveAsTable(beside)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self.spark.sql(f"DROP TABLE {beside}")  # only its name: the files belong to the table now
+
     # -- statistics --------------------------------------------------------------------
 
     def analyze(self, name: str, columns: list[str] | None = None) -> None:

@@ -2,7 +2,8 @@
 
 A :class:`StoreSources` hands out the store's tables by name, each under its declared
 types. They come from a folder of Parquet tables, or from DataFrames the caller already
-has (a day's bronze snapshots, a JDBC extract, test rows).
+has (a day's bronze snapshots, a JDBC extract, test rows). With ``typed=False`` they keep the
+types they are stored in, so that a report can count values that do not fit.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ class StoreSources:
         spark: SparkSession,
         root: str | None = None,
         tables: dict[str, DataFrame] | None = None,
+        typed: bool = True,
     ):
         if root is None and tables is None:
             raise ValueError("give a source folder or a dict of tables")
         self.spark = spark
         self.root = root
+        self.typed = typed
         self.tables = dict(tables or {})
         self._typed: dict[str, DataFrame] = {}
 
@@ -37,5 +40,5 @@ class StoreSources:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._typed:
             df = self.raw(name)
-            self._typed[name] = typed_scan(df, SOURCE_SPECS[name]) if name in SOURCE_SPECS else df
+            self._typed[name] = typed_scan(df, SOURCE_SPECS[name]) if self.typed and name in SOURCE_SPECS else df
         return self._typed[name]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, StringType
 
 from starvault.schemas import SOURCE_SPECS, TableSpec
 
@@ -35,14 +35,11 @@ def strict_cast(c: Column, name: str, source_type: DataType, target_type: DataTy
     if source_type == target_type:
         return c
     fitted = c.try_cast(target_type)
-    lossy = c.isNotNull() & fitted.isNull()
-    if isinstance(source_type, (DoubleType, FloatType)) and isinstance(target_type, IntegralType):
-        # Floats must be whole, finite and within range.
-        lossy = lossy | (c.isNotNull() & (F.isnan(c) | (c != F.floor(c))))
-    if isinstance(source_type, DecimalType) and isinstance(target_type, DecimalType):
-        lossy = lossy | (c.isNotNull() & (fitted.cast(source_type) != c))
-    if isinstance(source_type, DecimalType) and isinstance(target_type, IntegralType):
-        lossy = lossy | (c.isNotNull() & (fitted.cast(source_type) != c))
+    if isinstance(source_type, StringType):  # "1.50" and "1.5" are one number
+        whole = c.try_cast(DecimalType(38, 18)) if isinstance(target_type, DecimalType) else fitted
+        lossy = c.isNotNull() & ~F.coalesce(whole == fitted, F.lit(False))
+    else:
+        lossy = ~fitted.try_cast(source_type).eqNullSafe(c)
     return F.when(
         lossy,
         F.raise_error(F.concat(F.lit(f"value of {name} does not fit {target_type.simpleString()}: "), c.cast("string"))),

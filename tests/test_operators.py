@@ -75,6 +75,33 @@ def test_typed_scan_fails_rather_than_guessing(spark):
         typed_scan(lines.drop("quantity"), SOURCE_SPECS["invoice_line"])
 
 
+@pytest.mark.parametrize("price, kind", [(0.994, "double"), ("1.239", "string"), (float("nan"), "double")])
+def test_typed_scan_never_rounds(spark, price, kind):
+    columns = "invoice_line_id bigint, invoice_id bigint, track_id bigint, quantity int, unit_price "
+    good = spark.createDataFrame([(1, 1, 1, 1, 0.99 if kind == "double" else "1.50")], columns + kind)
+    assert typed_scan(good, SOURCE_SPECS["invoice_line"]).count() == 1
+    typed_scan(good, SOURCE_SPECS["invoice_line"]).collect()
+    with pytest.raises(Exception, match="does not fit decimal"):
+        typed_scan(spark.createDataFrame([(1, 1, 1, 1, price)], columns + kind), SOURCE_SPECS["invoice_line"]).collect()
+
+
+def test_a_quantity_too_large_is_counted(spark, tables_dir):
+    from starvault.jobs.star_refresh import StarRefresh
+    from starvault.operators.contracts import violations
+    from starvault.schemas import STAR_SPECS
+    from starvault.sources.store import StoreSources
+
+    root = f"{tables_dir}/sf0.001"
+    lines = spark.read.parquet(f"{root}/invoice_line.parquet")
+    sold = StoreSources(spark, root)
+    one = lines.join(sold["track"], "track_id", "left_semi").join(sold["invoice"], "invoice_id", "left_semi").agg(F.min("invoice_line_id")).first()[0]
+    lines = lines.withColumn("quantity", F.when(F.col("invoice_line_id") == one, 3_000_000_000).otherwise(F.col("quantity")))
+    src = StoreSources(spark, root, tables={"invoice_line": lines}, typed=False)
+    fact = StarRefresh(spark, src, scratch_warehouse(spark, "overflow"), analyze=False).candidate("fact_sales")
+    got = {(r.rule, r.column_name): r.violations for r in violations(fact, STAR_SPECS["fact_sales"], "fact_sales").collect()}
+    assert got["range", "quantity"] == 1
+
+
 def test_column_mapping(spark):
     df = spark.createDataFrame([(1, "a", "x")], "artist_id bigint, name string, extra string")
     assert project_columns(df, [("name", "name"), ("id", "artist_id")]).columns == ["name", "id"]
@@ -142,7 +169,7 @@ def test_small_key_sets_are_broadcast_and_large_ones_are_not(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_a_hot_key_is_split_off_and_the_join_is_unchanged(spark):
+def test_a_hot_key_is_dealt_over_salts_in_one_join(spark):
     from starvault.plans.lookups import hot_keys, skew_aware_join
 
     # One key holds half of the rows.
@@ -150,12 +177,12 @@ def test_a_hot_key_is_split_off_and_the_join_is_unchanged(spark):
         F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id")).cast("bigint").alias("k"), "id"
     ).union(spark.createDataFrame([(None, -1)], "k bigint, id bigint"))
     small = spark.range(0, 5000, 3).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    assert hot_keys(big, "k", min_rows=1000) == [1]
+    assert 1 in hot_keys(big, "k", share=0.25)
     for how in ("inner", "left"):
-        split = skew_aware_join(big, small, "k", how, min_rows=1000)
+        split = skew_aware_join(big, small, "k", how, share=0.25)
         plain = big.join(small, "k", how)
         assert oracle.normalise(split.collect()) == oracle.normalise(plain.collect())
-        assert "BroadcastHashJoin" in _plan(split)
+        assert "_salt" in _plan(split) and _plan(split).count("Join") == _plan(plain).count("Join")
 
 
 def test_replaying_an_older_day_is_refused(spark, tables_dir):

@@ -89,3 +89,33 @@ def test_invoice_line_stream_keeps_one_link_per_pair(spark, folder_of):
     sat = wh.table("sat_invoice_line")
     assert sat.count() == lines.count()
     assert sat.select("invoice_line_id").distinct().count() == lines.count()
+
+
+def test_late_customer_states_take_their_place(spark, folder_of):
+    snapshot = spark.read.parquet(f"{folder_of}/customer_snapshot.parquet")
+    row = snapshot.where("support_rep_id is not null").limit(1)
+
+    def state(customer, day, city, sent):
+        return row.withColumns({
+            "customer_id": F.lit(customer).cast("bigint"), "dt": F.lit(f"2025-06-0{day}").cast("date"), "city": F.lit(city),
+            "extracted_at": F.lit(f"2025-06-{10 + sent} 00:00:00").cast("timestamp"),
+        })
+
+    batches = [
+        state(1, 1, "A", 0).union(state(2, 1, "A", 0)).union(state(3, 1, "A", 0)),
+        state(1, 3, "C", 1).union(state(2, 3, "A", 1)).union(state(3, 3, "B", 1)),
+        state(1, 2, "B", 2).union(state(2, 2, "B", 2)).union(state(3, 2, "B", 2)),  # late: inserted; splits a run; starts one earlier
+        state(1, 1, "Z", 3),  # sent again with new content
+        state(1, 4, "D", 4),  # appended after the table was replaced
+    ]
+    wh, together = scratch_warehouse(spark, "late"), batches[0]
+    for batch in batches:
+        vault_streams.load_customer_batch(wh, batch)
+    vault_streams.load_customer_batch(wh, batches[2])  # delivered again
+    for batch in batches[1:]:
+        together = together.union(batch)
+    whole = scratch_warehouse(spark, "late-whole")
+    vault_load.load_target(whole, "sat_customer", daily_states(together))
+    cols = whole.table("sat_customer").columns
+    assert whole.table("sat_customer").count() == 9
+    assert _rows(wh.table("sat_customer"), cols) == _rows(whole.table("sat_customer"), cols)

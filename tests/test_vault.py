@@ -139,3 +139,24 @@ def test_a_new_session_continues_a_bucketed_vault(spark, tables_dir):
     more = batch(spark, [(2, "B"), (3, "C")], "artist_id bigint, name string", day(2))
     assert vault_load.load_target(reopened, "hub_artist", more) == 1
     assert reopened.table("hub_artist").count() == 3
+
+
+def test_an_older_day_never_loaded_is_refused_before_any_write(spark, scratch, tables_dir):
+    snap = spark.read.parquet(f"{tables_dir}/sf0.001/customer_snapshot.parquet")
+    skipped = dt.date(2025, 6, 2)
+    vault_load.replay_customer_history(spark, scratch, snap.where(F.col("dt") != F.lit(skipped)))
+    before = {name: scratch.table(name).count() for name in vault_load.CUSTOMER_HISTORY_TARGETS}
+    with pytest.raises(vault.StaleSnapshot):
+        vault_load.replay_customer_history(spark, scratch, snap)
+    assert before == {name: scratch.table(name).count() for name in vault_load.CUSTOMER_HISTORY_TARGETS}
+
+
+def test_artists_load_from_the_raw_layer(spark, scratch):
+    from starvault.plans import bronze
+
+    when = dt.date(2025, 6, 1)
+    artists = spark.createDataFrame([(1, "A"), (2, None), (3, "C")], "artist_id bigint, name string")
+    raw = f"{scratch.root}/raw"
+    bronze.write_snapshot(spark, bronze.with_provenance(artists, dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)), raw, "artist", when)
+    assert vault_load.load_entity_from_raw(scratch, "artist", raw, when) == [("hub_artist", 3), ("sat_artist", 3)]
+    assert vault_load.load_entity_from_raw(scratch, "artist", raw, when) == [("hub_artist", 0), ("sat_artist", 0)]
