@@ -61,12 +61,13 @@ class BenchmarkBlock:
         return hits
 
     def _overlap(self, words: np.ndarray, shift: int, item: np.ndarray) -> tuple[int, int, int]:
-        """With the item laid at ``shift``, the best stretch of which four fifths or more are equal: start, length, equal words."""
+        """With the item laid at ``shift``, the longest stretch of which four fifths or more are equal: start, length, equal words."""
         low, high = max(0, -shift), min(len(item), len(words) - shift)
         equal = words[low + shift : high + shift] == item[low:high]
-        score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])
-        end = int(np.argmax(score - np.minimum.accumulate(score)))
-        start = int(np.argmin(score[: end + 1]))
+        score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])  # doesn't fall over a stretch that is equal enough
+        starts = np.searchsorted(-np.minimum.accumulate(score), -score)  # for each end, the first place that scores no more
+        end = int(np.argmax(np.arange(len(score)) - starts))
+        start = int(starts[end])
         return low + shift + start, end - start, int(equal[start:end].sum())
 
     def overlaps(self, text: Column | str) -> Column:
@@ -85,7 +86,7 @@ class BenchmarkBlock:
                     best: dict[int, tuple[int, int, int]] = {}
                     for k, shift in sorted(shifts.get(i, ())):
                         got = self._overlap(words[first[i] : first[i + 1]], shift - int(first[i]), self.words[k])
-                        if got[1] >= min(LEAST_WORDS, len(self.words[k])) and got[2] > best.get(k, (0, 0, 0))[2]:
+                        if got[1] >= min(LEAST_WORDS, len(self.words[k])) and got[1:] > best.get(k, (0, 0, 0))[1:]:
                             best[k] = got
                     out.append([{"item_id": self.ids[k], "first_word": a, "n_words": n, "n_equal": e} for k, (a, n, e) in best.items()])
             return pa.array(out, pa.list_(pa.struct([(c, pa.int64()) for c in ("item_id", "first_word", "n_words", "n_equal")])))

@@ -184,6 +184,13 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert sorted(r.doc_id for r in without_benchmark(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_a_benchmark_passage_counts_in_full_around_replaced_words(spark):
+    words = [f"w{k}" for k in range(15)]
+    copy = " ".join("other" if k in (3, 7) else w for k, w in enumerate(words))
+    docs, benchmark = spark.createDataFrame([(1, f"before {copy} after")], "doc_id bigint, text string"), spark.createDataFrame([(9, " ".join(words))], "item_id bigint, text string")
+    assert [tuple(r) for r in overlapping(docs, benchmark).collect()] == [(1, 9, 1, 15, 13)]
+
+
 def test_empty_tables_give_no_rows(none, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     for found in (
