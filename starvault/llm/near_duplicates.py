@@ -4,8 +4,9 @@ Locality-sensitive hashing needs many tables, and each table a few minhashes of
 a table's key joins one group from each of two small collections of minhashes, so that S groups
 on either side give S * S tables for 2 * S groups' work. Documents that share a key are
 candidates. In each table's bucket they are compared with one hub, the member that meets most
-others, on their full shingle sets; members that no link has joined yet are then compared
-with each other. Verified links make the groups.
+others, on their full shingle sets, and then with further hubs as long as that links any. What
+is still apart in a bucket goes through an exact join on the rarest shingles, which leaves out
+only pairs that cannot be similar enough. Verified links make the groups.
 """
 
 from __future__ import annotations
@@ -93,14 +94,42 @@ def _confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return with_both.where(F.arrow_udf(_alike, "boolean")("text_a", "text_b")).select("a", "b")
 
 
+def _shingles(column: pa.Array) -> pa.Array:
+    sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for values, first in shingle_sets(column):
+        sets.append(values)
+        sizes.append(np.diff(first))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64)))
+
+
+def _possible_pairs(apart: DataFrame) -> DataFrame:
+    """All pairs (a, b) from different components that can be similar enough; ``apart``: node, component, text.
+
+    With every set in one order, rarest shingles first, two similar sets share a shingle among
+    the first quarter of each, and from the first shared one on both have enough shingles left.
+    """
+    sets = apart.select("node", "component", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles"))
+    each = saved(sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high")).where("often > 1")
+    # Shingles of one set alone come first in the order; they are counted, not carried along.
+    ranked = each.join(often, "shingle").groupBy("node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("often", "shingle", (F.col("low") < F.col("high")).alias("between")))).alias("ranked"))
+    alone = F.col("size") - F.size("ranked")
+    first = F.floor(F.col("size") * (100 - SIMILAR) / 100).cast("int") + 1 - alone
+    early = ranked.select("node", "component", "size", alone.alias("alone"), F.posexplode(F.slice("ranked", 1, F.greatest(first, F.lit(0)))).alias("at", "s"))
+    early = saved(early.where("s.between").select("node", "component", "size", (F.col("size") - F.col("alone") - F.col("at")).alias("left"), "s.shingle"), "rare-shingles")
+    one, other = early.alias("one"), early.alias("other")
+    enough = (100 + SIMILAR) * F.least("one.left", "other.left") >= SIMILAR * (F.col("one.size") + F.col("other.size"))
+    met = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.node") < F.col("other.node")) & (F.col("one.component") != F.col("other.component"))
+    return one.join(other, met & enough).select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Each row's key, ``n_shingles``, ``component_id`` and ``kept`` (true for the smallest key of its group).
 
     A text's set holds its distinct shingles of five lower-cased words (a shorter text is one
     shingle); two texts are linked if they share three quarters of the union. Null and empty
     texts have no set and stay alone. Rows without a key are kept and belong to no group.
-    Pairs at exactly the threshold share no table with a chance of about 0.3 %, closer ones less;
-    a link can also be missed in a large bucket of texts just under the threshold.
+    Pairs at exactly the threshold share no table with a chance of about 0.3 %, closer ones less.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sketches = saved(rows.select("doc_id", F.arrow_udf(_sketch, "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,groups:array<bigint>,bits_a:bigint,bits_b:bigint>")("text").alias("s")).select("doc_id", "s.*"), "sketches")
@@ -133,11 +162,19 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
         rest = placed.join(split.select("bucket", "hub"), "bucket").where("component <> hub.component").where(near("", "hub."))
         rest = saved(rest.select(*ordered("node", "hub.node")).distinct().join(tried, ["a", "b"], "left_anti"), "hub-pairs")
         more = saved(_confirmed(rest, involved), "confirmed")
+        tried = tried.unionByName(rest)
         if not more.limit(1).count():
             break
-        tried, links = tried.unionByName(rest), links.unionByName(more)
+        links = links.unionByName(more)
         groups = components(links)
 
+    # A hub may be none of a member's few partners, so what is still apart is compared exactly.
+    apart = placed.join(split, "bucket", "left_semi").select("node", "component").distinct().join(involved, "node")
+    rest = saved(_possible_pairs(apart).join(tried, ["a", "b"], "left_anti"), "possible-pairs")
+    more = saved(_confirmed(rest, involved), "confirmed")
+    if more.limit(1).count():
+        groups = components(links.unionByName(more))
+
     named = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     out = sketches.select("doc_id", *same).join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

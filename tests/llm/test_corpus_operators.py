@@ -123,6 +123,14 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     assert {k: (r.n_shingles, r.component_id) for k, r in got.items()} == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_few_near_duplicates_among_many_pages_of_one_template_are_linked(spark):
+    words = lambda name, n: " ".join(f"{name}.{i}" for i in range(n))
+    # Any two pages share 74 % of the union; the first ten also share five words two by two, which makes 76 %.
+    pages = [(k, f"{words('template', 336)} {words(f'pair{k // 2 if k < 10 else k}', 5)} {words(f'page{k}', 54)}") for k in range(300)]
+    got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(pages, "doc_id bigint, text string")))
+    assert {k: r.component_id for k, r in got.items()} == {k: k // 2 * 2 if k < 10 else k for k in range(300)}
+
+
 def test_licenses(spark):
     texts = ["Released UNDER the MIT-License. under the mit license", "This work is licensed under the GNU General Public License, version 3.", "mit den the", None, ""]
     got = by_id(license_scan.licensed(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
