@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starvault import schemas
 from starvault.config import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, DEFAULT_LOAD_TS
+from starvault.operators.contracts import ContractViolation
 from starvault.plans import marts, star
 from starvault.sinks.warehouse import Warehouse
 from starvault.sources.store import StoreSources
@@ -29,6 +30,13 @@ STAR_TARGETS = [
     "fact_sales", "mart_sales_by_customer", "mart_sales_by_artist", "mart_sales_by_employee",
 ]
 
+# Groups that a reported refresh runs one after another; a refusal in one holds back those after it.
+REFRESH_GROUPS = [
+    ["dim_customer", "dim_date", "dim_employee", "dim_genre", "dim_track"],
+    ["dim_album", "dim_artist", "fact_sales"],
+    ["mart_sales_by_customer", "mart_sales_by_artist", "mart_sales_by_employee"],
+]
+
 # Sort keys of the published files: min/max statistics per file then prune key lookups.
 _SORT_KEYS = {
     "dim_customer": ["customer_id"],
@@ -148,6 +156,35 @@ class StarRefresh:
             [(n, self.published[n]) for n in targets], "table_name string, rows bigint"
         )
 
+    def run_reported(self, groups: list[list[str]] = REFRESH_GROUPS, parallelism: int = 8) -> DataFrame:
+        """Publish group after group and report every target, also when some are refused.
+
+        All targets of a group are tried. After a group in which validation refused one, later
+        groups are skipped, since they would be built on rows that were not renewed. Returns
+        ``(table_name, status, rows, rows_readable, error)``: status ``published``, ``refused`` or
+        ``skipped``, rows published by this run, and the rows that readers find now (refused and
+        skipped targets keep theirs). Other errors than a refusal are raised.
+        """
+        outcome: dict[str, tuple[str, int | None, str | None]] = {}
+
+        def tried(name: str) -> tuple[str, int | None, str | None]:
+            try:
+                return "published", self.publish(name), None
+            except ContractViolation as e:
+                return "refused", None, str(e)
+
+        for group in groups:
+            if any(status == "refused" for status, _, _ in outcome.values()):
+                outcome.update({name: ("skipped", None, None) for name in group})
+                continue
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                outcome.update(zip(group, pool.map(tried, group)))
+        readable = {name: self.wh.table(name).count() if self.wh.exists(name) else None for name in outcome}
+        return self.spark.createDataFrame(
+            [(name, status, rows, readable[name], error) for name, (status, rows, error) in outcome.items()],
+            "table_name string, status string, rows bigint, rows_readable bigint, error string",
+        )
+
 
 def fact_revenue_reconcile(refresh: StarRefresh) -> DataFrame:
     """Revenue of each mart against the fact's, exactly, as decimal(38,2)."""

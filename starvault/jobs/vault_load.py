@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starvault.config import DEFAULT_LOAD_TS, DEFAULT_SOURCE, as_utc
+from starvault.config import DEFAULT_SOURCE, as_utc
 from starvault.operators.mapping import project_columns
-from starvault.operators.snapshots import conform_snapshot, daily_states, snapshot_day
+from starvault.operators.snapshots import conform_snapshot, daily_states, day_start, marked_states, snapshot_day
 from starvault.plans import vault
 from starvault.plans.bronze import read_snapshot
+from starvault.plans.missing_parents import UNKNOWN_IDS, note_unknown_ids
 from starvault.plans.vault_model import HUB_BY_NAME, HUBS, LINK_BY_NAME, LINKS, SAT_BY_NAME, SATELLITES
 from starvault.schemas import CUSTOMER_COLUMNS
 from starvault.session import new_run_folder
@@ -34,18 +35,20 @@ def batch_at(df: DataFrame, load_ts: _dt.datetime) -> DataFrame:
 
 
 def load_target(
-    wh: Warehouse, name: str, batch: DataFrame, source: str = DEFAULT_SOURCE, single_date: bool = False
+    wh: Warehouse, name: str, batch: DataFrame, source: str = DEFAULT_SOURCE, single_date: bool = False,
+    probe_small: bool = False,
 ) -> int:
     """Load one vault table incrementally from a batch; return rows added.
 
-    ``single_date`` tells the loaders that every row of the batch has the same load date.
+    ``single_date`` tells the loaders that every row of the batch has the same load date,
+    ``probe_small`` that the batch is likely to be small against the stored table.
     """
     if name in HUB_BY_NAME:
-        return vault.load_hub(wh, HUB_BY_NAME[name], batch, source)
+        return vault.load_hub(wh, HUB_BY_NAME[name], batch, source, probe_small)
     if name in LINK_BY_NAME:
-        return vault.load_link(wh, LINK_BY_NAME[name], batch, source)
+        return vault.load_link(wh, LINK_BY_NAME[name], batch, source, probe_small)
     if name in SAT_BY_NAME:
-        return vault.load_satellite(wh, SAT_BY_NAME[name], batch, source, single_date=single_date)
+        return vault.load_satellite(wh, SAT_BY_NAME[name], batch, source, single_date=single_date, probe_small=probe_small)
     raise ValueError(f"unknown vault table {name!r}")
 
 
@@ -65,14 +68,15 @@ def full_load(
     spark: SparkSession,
     sources: StoreSources,
     wh: Warehouse,
-    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    load_ts: _dt.datetime,
     source: str = DEFAULT_SOURCE,
     skip_sources: set[str] | frozenset[str] = frozenset(),
 ) -> dict[str, int | BaseException | None]:
     """Load all 25 vault tables from the store's tables as they are stored.
 
     Returns rows added per target; a target whose source table is in ``skip_sources``
-    is not loaded (None), and a target that failed holds its exception.
+    is not loaded (None), and a target that failed holds its exception. Ids that the links
+    name and no hub holds are noted too (see :mod:`starvault.plans.missing_parents`).
     """
     result: dict[str, int | BaseException | None] = {}
 
@@ -86,7 +90,13 @@ def full_load(
                 result[spec.name] = None
             else:
                 jobs.append((spec.name, job(spec.name, spec.source)))
+        if phase is not HUBS:
+            batch_of = lambda table: batch_at(sources.raw(table), load_ts)
+            jobs.append((UNKNOWN_IDS, lambda: note_unknown_ids(wh, batch_of, skip_sources)))
         result.update(_run_phase(jobs))
+    noted = result.pop(UNKNOWN_IDS)
+    if isinstance(noted, BaseException):
+        raise noted
     return result
 
 
@@ -131,8 +141,8 @@ def load_entity_day(
     wh: Warehouse,
     entity_name: str,
     snapshot: DataFrame,
-    day: _dt.date,
-    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    day: _dt.date | None,
+    load_ts: _dt.datetime,
     source: str = DEFAULT_SOURCE,
 ) -> list[tuple[str, int]]:
     """Load one entity from the rows of ``day`` in a snapshot with a ``dt`` column (see
@@ -147,8 +157,8 @@ def load_entity_from_raw(
     wh: Warehouse,
     entity_name: str,
     raw_root: str,
-    day: _dt.date,
-    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    day: _dt.date | None,
+    load_ts: _dt.datetime,
     source: str = DEFAULT_SOURCE,
 ) -> list[tuple[str, int]]:
     """Load one entity from its snapshot of ``day`` in the dated raw layer."""
@@ -159,7 +169,7 @@ def load_entity(
     wh: Warehouse,
     entity_name: str,
     day_rows: DataFrame,
-    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    load_ts: _dt.datetime,
     source: str = DEFAULT_SOURCE,
 ) -> list[tuple[str, int]]:
     """Map one day's rows, keep the latest extracted one per key, and load the entity's hub
@@ -227,3 +237,45 @@ def replay_customer_history(
         report = part if report is None else report.unionByName(part)
     return report
 
+
+def _added_by_date(wh: Warehouse, name: str) -> dict[int, int]:
+    """Rows of a vault table by load date; there are few dates."""
+    stored = wh.read_or_none(name)
+    if stored is None:
+        return {}
+    return {r[0]: r[1] for r in stored.groupBy(F.unix_micros("load_dt").alias("at")).count().collect()}
+
+
+def load_customer_deltas(
+    spark: SparkSession, wh: Warehouse, snapshot: DataFrame, since: _dt.date | None = None, source: str = DEFAULT_SOURCE
+) -> DataFrame:
+    """Load the customer extract's days (from ``since`` on), offering only what changed.
+
+    A day offers the customers that are new or differ from the day before in the extract (all
+    on its first day), so the stored tables meet a small batch. They end as
+    :func:`replay_customer_history` leaves them. Returns, for each day and table, the rows
+    offered and the rows by which the table grew; a repeated load adds none.
+    """
+    if since is not None:
+        before = snapshot.where(F.col("dt") < F.lit(since)).agg(F.max("dt")).first()[0]
+        snapshot = snapshot.where(F.col("dt") >= F.lit(before or since))
+    folder = new_run_folder(spark, "customer-deltas")
+    marked_states(snapshot).where("is_new").drop("is_new", "next_dt").write.parquet(folder)
+    deltas, days = spark.read.parquet(folder), snapshot.select("dt").where("dt is not null").distinct()
+    if since is not None:
+        deltas, days = deltas.where(F.col("dt") >= F.lit(since)), days.where(F.col("dt") >= F.lit(since))
+    days = days.withColumn("load_dt", day_start(F.col("dt")))
+    vault.accept_dates(wh, SAT_BY_NAME["sat_customer"], days)  # also days on which nothing changed
+
+    earlier = {name: _added_by_date(wh, name) for name in CUSTOMER_HISTORY_TARGETS}
+    for name in CUSTOMER_HISTORY_TARGETS:
+        load_target(wh, name, deltas, source, probe_small=True)
+    now = {name: _added_by_date(wh, name) for name in CUSTOMER_HISTORY_TARGETS}
+
+    offered = {r.dt: r for r in deltas.groupBy("dt").agg(F.count(F.lit(1)).alias("n"), F.count("support_rep_id").alias("pairs")).collect()}
+    report = []
+    for day in days.select("dt", F.unix_micros("load_dt").alias("at")).collect():
+        for name in CUSTOMER_HISTORY_TARGETS:
+            n = 0 if day.dt not in offered else offered[day.dt].pairs if name in LINK_BY_NAME else offered[day.dt].n
+            report.append((day.dt, name, n, now[name].get(day.at, 0) - earlier[name].get(day.at, 0)))
+    return spark.createDataFrame(report, "dt date, table_name string, rows_offered bigint, rows_added bigint")

@@ -9,6 +9,8 @@ exactly. These operators make the extracts usable without guessing:
 * :func:`daily_states` keeps one state per customer and snapshot day: the row with the
   greatest ``extracted_at`` (rows tied on it are copies), loaded at midnight UTC of ``dt``;
 * :func:`latest_states` keeps each customer's most recent extracted state;
+* :func:`marked_states` tells which states are new since the day before, and
+  :func:`customer_versions` makes each customer's versions with their days of them;
 * :func:`snapshot_day` reads exactly one day and fails when that day is missing;
 * :func:`snapshot_diff` lists customers added, removed or changed between two days.
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -59,6 +61,39 @@ def daily_states(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def marked_states(snapshot: DataFrame) -> DataFrame:
+    """:func:`daily_states` with ``next_dt``, the day that follows in the extract, and ``is_new``.
+
+    A state is new if its customer had none on the day before in the extract, or another one
+    (NULL equals NULL but not empty text). Days are those of the extract, whatever the calendar.
+    """
+    ordered = Window.orderBy("dt")
+    days = snapshot.select("dt").where("dt is not null").distinct()
+    days = days.select("dt", F.lag("dt").over(ordered).alias("_before"), F.lead("dt").over(ordered).alias("next_dt"))
+    by_customer = Window.partitionBy("customer_id").orderBy("dt")
+    content = F.struct(*CUSTOMER_COLUMNS[1:])
+    same = (F.lag("dt").over(by_customer) == F.col("_before")) & F.lag(content).over(by_customer).eqNullSafe(content)
+    # There is one row a day at most in what is broadcast.
+    states = daily_states(snapshot).join(F.broadcast(days), "dt")
+    return states.withColumn("is_new", ~F.coalesce(same, F.lit(False))).drop("_before")
+
+
+def customer_versions(snapshot: DataFrame) -> DataFrame:
+    """Every version of every customer with the days on which it was valid.
+
+    A version is an unbroken run of the extract's days with one content. ``valid_from`` is its
+    first day, ``valid_to`` the day after its last one in the extract (NULL, and ``is_current``
+    true, for a run that reaches the extract's last day). A customer that is deleted and
+    returns starts a new version.
+    """
+    by_customer = Window.partitionBy("customer_id").orderBy("dt")
+    numbered = marked_states(snapshot).withColumn("_version", F.count_if("is_new").over(by_customer))
+    runs = numbered.groupBy("customer_id", "_version").agg(
+        F.any_value(F.struct(*CUSTOMER_COLUMNS[1:])).alias("_s"), F.min("dt").alias("valid_from"), F.max_by("next_dt", "dt").alias("valid_to")
+    )
+    return runs.select("customer_id", "_s.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 def latest_states(snapshot: DataFrame) -> DataFrame:
     """One row per customer: the row with the greatest ``dt``, then ``extracted_at``.
 
@@ -75,11 +110,17 @@ def latest_states(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_day(snapshot: DataFrame, day: _dt.date) -> DataFrame:
-    """The rows of one snapshot day, every column but ``dt``, as stored.
+def day_or_today(day: _dt.date | None) -> _dt.date:
+    """``day``, or for a daily run that names none the current date in UTC."""
+    return day or _dt.datetime.now(_dt.timezone.utc).date()
+
+
+def snapshot_day(snapshot: DataFrame, day: _dt.date | None = None) -> DataFrame:
+    """The rows of one snapshot day (default: today in UTC), every column but ``dt``, as stored.
 
     No other day is ever substituted; a day without rows raises :class:`MissingSnapshot`.
     """
+    day = day_or_today(day)
     rows = snapshot.where(F.col("dt") == F.lit(day))
     if rows.limit(1).count() == 0:
         raise MissingSnapshot(f"no snapshot for {day.isoformat()}")

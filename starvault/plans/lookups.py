@@ -48,12 +48,16 @@ HOT_SHARE = 0.01
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Every value of ``key`` that holds at least ``share`` of the rows, and perhaps some that do not.
+    """The values of ``key`` that hold at least ``share`` of the rows, at most ``1 / share``.
 
-    One pass over the key column without a shuffle; at most ``1 / share`` values return.
+    One pass over the key column finds all that may, a second one counts those.
     """
-    found = df.where(F.col(key).isNotNull()).select(key).freqItems([key], share).first()
-    return list(found[0] or [])
+    keys = df.where(F.col(key).isNotNull()).select(key)
+    found = list(keys.freqItems([key], share).first()[0] or [])
+    if not found:
+        return []
+    counts = {r[0]: r[1] for r in keys.groupBy(F.when(F.col(key).isin(found), F.col(key)).alias("k")).count().collect()}
+    return [k for k, n in counts.items() if k is not None and n >= share * sum(counts.values())]
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",

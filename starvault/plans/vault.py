@@ -254,14 +254,25 @@ def accept_dates(wh: Warehouse, spec: SatSpec, batch: DataFrame, single_date: bo
     """
     dates = batch.select(F.unix_micros("load_dt").alias("date")).where("date is not null")
     dates = {r.date for r in (dates.limit(1) if single_date else dates.distinct()).collect()}
-    log = wh.read_or_none(f"{spec.name}_loads")
-    accepted = {r[0] for r in log.select(F.unix_micros("load_dt")).collect()} if log is not None else set()
+    accepted = accepted_dates(wh, spec)
     new = dates - accepted
     if accepted and dates and min({max(dates), *new}) < max(accepted):
         raise StaleSnapshot(f"{spec.name}: the batch holds a date older than the newest loaded; rebuild from the raw layer instead")
-    if new:
-        rows = wh.spark.createDataFrame([(d,) for d in sorted(new)], "date bigint")
-        wh.append(rows.select(F.timestamp_micros("date").alias("load_dt")).coalesce(1), f"{spec.name}_loads")
+    note_dates(wh, spec, new)
+
+
+def accepted_dates(wh: Warehouse, spec: SatSpec) -> set[int]:
+    """The load dates accepted for a satellite so far, in microseconds since 1970."""
+    log = wh.read_or_none(f"{spec.name}_loads")
+    return {r[0] for r in log.select(F.unix_micros("load_dt")).collect()} if log is not None else set()
+
+
+def note_dates(wh: Warehouse, spec: SatSpec, dates: set[int]) -> None:
+    """Add load dates to those accepted for a satellite."""
+    if not dates:
+        return
+    rows = wh.spark.createDataFrame([(d,) for d in sorted(dates)], "date bigint")
+    wh.append(rows.select(F.timestamp_micros("date").alias("load_dt")).coalesce(1), f"{spec.name}_loads")
 
 
 def load_satellite(

@@ -8,8 +8,9 @@ as the star's then run on that fact, so a single load of unchanged tables gives
 marts either way.
 
 Known limit: the vault records no end of a relationship and no deletion, so a parent that
-changes and changes back resolves to the middle one, and deleted rows stay. Ids that name
-no row of their own table have no hub row and cannot be turned back into ids.
+changes and changes back resolves to the middle one, and deleted rows stay.
+Artist and representative ids that name no row of their own table are kept, as in the star:
+they come from the ids noted when the links were loaded.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starvault.config import DEFAULT_LOAD_TS, as_utc
 from starvault.plans.lookups import skew_aware_join
+from starvault.plans.missing_parents import ids_by_hash
 from starvault.plans.vault_queries import latest_versions, newest_link
 
 Tables = Callable[[str], DataFrame]
@@ -31,6 +33,14 @@ def _hub(t: Tables, name: str, key: str, hk: str) -> DataFrame:
     return t(name).select(key, hk)
 
 
+def _representatives(t: Tables) -> DataFrame:
+    """Each customer's representative by its newest link, whether or not the employee is known."""
+    newest = newest_link(t("link_employee_customer"), "customer_hk", "employee_hk")
+    return skew_aware_join(newest, ids_by_hash(t, "hub_employee"), "employee_hk", probe=t("link_employee_customer")).select(
+        "customer_hk", F.col("employee_id").alias("support_rep_id")
+    )
+
+
 def vault_fact(t: Tables, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Candidate sales fact from the vault, in the star fact's columns."""
     lines = latest_versions(
@@ -43,16 +53,12 @@ def vault_fact(t: Tables, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
         .select("invoice_hk", "invoice_date")
         .join(_hub(t, "hub_invoice", "invoice_id", "invoice_hk"), "invoice_hk")
         .join(newest_link(t("link_customer_invoice"), "invoice_hk", "customer_hk").drop("load_dt"), "invoice_hk")
-        .join(_hub(t, "hub_customer", "customer_id", "customer_hk"), "customer_hk")
-        .join(
-            newest_link(t("link_employee_customer"), "customer_hk", "employee_hk")
-            .drop("load_dt")
-            .join(_hub(t, "hub_employee", "employee_id", "employee_hk"), "employee_hk")
-            .select("customer_hk", "employee_id"),
-            "customer_hk",
-            "left",
-        )
-        .select("invoice_hk", "invoice_id", "invoice_date", "customer_id", "employee_id")
+    )
+    buyers = _hub(t, "hub_customer", "customer_id", "customer_hk").join(
+        _representatives(t).withColumnRenamed("support_rep_id", "employee_id"), "customer_hk", "left"
+    )
+    invoices = skew_aware_join(invoices, buyers, "customer_hk", probe=t("link_customer_invoice")).select(
+        "invoice_hk", "invoice_id", "invoice_date", "customer_id", "employee_id"
     )
 
     tracks = (
@@ -61,7 +67,7 @@ def vault_fact(t: Tables, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
         .join(_hub(t, "hub_track", "track_id", "track_hk"), "track_hk")
         .join(_hub(t, "hub_album", "album_id", "album_hk"), "album_hk")
         .join(newest_link(t("link_artist_album"), "album_hk", "artist_hk").drop("load_dt"), "album_hk")
-        .join(_hub(t, "hub_artist", "artist_id", "artist_hk"), "artist_hk")
+        .join(ids_by_hash(t, "hub_artist"), "artist_hk")
         .select("track_hk", "track_id", "album_id", "artist_id")
     )
 
@@ -86,12 +92,7 @@ def vault_customers(t: Tables) -> DataFrame:
     attrs = latest_versions(t("sat_customer").drop("source"), ["customer_hk"]).join(
         _hub(t, "hub_customer", "customer_id", "customer_hk"), "customer_hk"
     )
-    reps = (
-        newest_link(t("link_employee_customer"), "customer_hk", "employee_hk")
-        .join(_hub(t, "hub_employee", "employee_id", "employee_hk"), "employee_hk")
-        .select("customer_hk", F.col("employee_id").alias("support_rep_id"))
-    )
-    return attrs.join(reps, "customer_hk", "left")
+    return attrs.join(_representatives(t), "customer_hk", "left")
 
 
 def vault_tracks(t: Tables) -> DataFrame:

@@ -11,18 +11,22 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starvault.config import DEFAULT_LOAD_TS
 from starvault.jobs.star_refresh import StarRefresh
 from starvault.jobs.star_refresh import fact_revenue_reconcile as _reconcile
 from starvault.operators.contracts import violations
 from starvault.operators.hierarchy import reporting_chain
+from starvault.operators.snapshots import customer_versions, daily_states, snapshot_day
 from starvault.plans import star
+from starvault.plans.restatement import restated_sales
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
-from starvault.schemas import STAR_SPECS
+from starvault.schemas import CUSTOMER_COLUMNS, STAR_SPECS
 from starvault.session import shared_root
 from starvault.sinks.warehouse import Warehouse
 from starvault.sources.store import StoreSources
+from starvault.sources.tables import read_table
 
 
 def _refresh(spark: SparkSession, root: str, label: str, load_ts=DEFAULT_LOAD_TS,
@@ -97,6 +101,23 @@ def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
     return reporting_chain(StoreSources(spark, root)["employee"])
 
 
+def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every customer in the daily extracts, with the days on which it was valid."""
+    return customer_versions(read_table(spark, root, "customer_snapshot"))
+
+
+def job_sales_restatement(
+    spark: SparkSession, root: str, day_a: _dt.date = _dt.date(2025, 6, 1), day_b: _dt.date = _dt.date(2025, 6, 7)
+) -> DataFrame:
+    """All sales credited to the representatives customers had on two days; fails if a day is missing."""
+    s, snapshot = StoreSources(spark, root), read_table(spark, root, "customer_snapshot")
+    for day in (day_a, day_b):
+        snapshot_day(snapshot, day)
+    reps = lambda day: daily_states(snapshot.where(F.col("dt") == F.lit(day)))
+    sales = star.fact_sales(s["invoice_line"], s["invoice"], s["track"], s["album"], s["store_customer"])
+    return restated_sales(sales, reps(day_a), reps(day_b))
+
+
 def job_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all eleven star targets; one row per target with its published row count."""
     return _refresh(spark, root, "star_refresh", analyze=True).run()
@@ -146,6 +167,53 @@ SELECT invoice_line_id, invoice_id, track_id, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
+_STATE_COLUMNS = ", ".join(CUSTOMER_COLUMNS[1:-1]) + ", CAST(support_rep_id AS BIGINT) AS support_rep_id"
+
+# A customer's state on a day, the extract's neighbouring days, and whether the state is new.
+MARKED_STATES_SQL = f"""
+WITH days AS (
+  SELECT dt, LAG(dt) OVER (ORDER BY dt) AS before, LEAD(dt) OVER (ORDER BY dt) AS next_dt
+  FROM (SELECT DISTINCT dt FROM customer_snapshot WHERE dt IS NOT NULL)
+),
+states AS (
+  SELECT DISTINCT ON (customer_id, dt) customer_id, dt, {_STATE_COLUMNS}
+  FROM customer_snapshot WHERE customer_id IS NOT NULL AND dt IS NOT NULL ORDER BY customer_id, dt, extracted_at DESC
+),
+told AS (SELECT s.*, d.before, d.next_dt, ROW({", ".join(CUSTOMER_COLUMNS[1:])}) AS content FROM states s JOIN days d ON d.dt = s.dt)
+SELECT * EXCLUDE (before, content),
+       NOT COALESCE(LAG(dt) OVER w = before AND LAG(content) OVER w IS NOT DISTINCT FROM content, false) AS is_new
+FROM told WINDOW w AS (PARTITION BY customer_id ORDER BY dt)
+"""
+
+DIM_CUSTOMER_HISTORY_SQL = f"""
+WITH runs AS (
+  SELECT *, SUM(is_new::INT) OVER (PARTITION BY customer_id ORDER BY dt) AS version FROM ({MARKED_STATES_SQL})
+)
+SELECT customer_id, {", ".join(CUSTOMER_COLUMNS[1:])}, valid_from, next_dt AS valid_to, next_dt IS NULL AS is_current
+FROM (
+  SELECT *, MIN(dt) OVER v AS valid_from, MAX(dt) OVER v AS last_dt FROM runs WINDOW v AS (PARTITION BY customer_id, version)
+) WHERE dt = last_dt
+"""
+
+JOB_SALES_RESTATEMENT_SQL = """
+WITH reps AS (
+  SELECT DISTINCT ON (customer_id, dt) customer_id, dt, CAST(support_rep_id AS BIGINT) AS rep
+  FROM customer_snapshot ORDER BY customer_id, dt, extracted_at DESC
+),
+sales AS (
+  SELECT i.customer_id, l.unit_price * l.quantity AS amount
+  FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id JOIN track t ON t.track_id = l.track_id
+  JOIN album a ON a.album_id = t.album_id JOIN store_customer c ON c.customer_id = i.customer_id
+),
+credits AS (
+  SELECT r.rep, 1 AS a, 0 AS b, amount FROM sales s LEFT JOIN reps r ON r.customer_id = s.customer_id AND r.dt = DATE '2025-06-01'
+  UNION ALL
+  SELECT r.rep, 0, 1, amount FROM sales s LEFT JOIN reps r ON r.customer_id = s.customer_id AND r.dt = DATE '2025-06-07'
+)
+SELECT rep AS employee_id, SUM(a) AS sales_a, SUM(b) AS sales_b, SUM(a * amount) AS revenue_a, SUM(b * amount) AS revenue_b
+FROM credits GROUP BY rep
+"""
+
 # Walk up the managers one step at a time; stop a walk when it revisits an employee.
 EMPLOYEE_REPORTING_CHAIN_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT employee_id, reports_to FROM employee WHERE employee_id IS NOT NULL),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starvault.config import DEFAULT_LOAD_TS, DEFAULT_SOURCE
 from starvault.functions.hashing import hub_hash
@@ -25,6 +26,9 @@ from starvault.operators.snapshots import (
     snapshot_diff,
 )
 from starvault.plans import vault
+from starvault.plans.bronze import with_provenance, write_snapshot
+from starvault.plans.corrections import backfill_customer_day
+from starvault.plans.missing_parents import missing_parents
 from starvault.plans.vault_queries import as_of_view, current_parent
 from starvault.plans.vault_model import (
     HUB_BY_NAME,
@@ -36,6 +40,7 @@ from starvault.plans.vault_model import (
     VAULT_TARGETS,
 )
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
+from starvault.queries.star import MARKED_STATES_SQL
 from starvault.schemas import CUSTOMER_ATTRIBUTES
 from starvault.sinks.warehouse import Warehouse
 from starvault.sources.store import StoreSources
@@ -218,6 +223,40 @@ def job_vault_full_load(spark: SparkSession, root: str, load_ts: _dt.datetime =
     return spark.createDataFrame([(n, result[n]) for n in VAULT_TARGETS], "table_name string, rows_added bigint")
 
 
+def job_vault_delta_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the customer extracts by their daily changes; rows offered and added per day and table."""
+    return vault_load.load_customer_deltas(spark, scratch_warehouse(spark, "delta_load"), _snapshot(spark, root))
+
+
+def job_vault_backfill_day(spark: SparkSession, root: str, day: _dt.date = SNAPSHOT_DAY) -> DataFrame:
+    """Load all customer extracts but one, then the one that is late; the vault rows it adds and removes."""
+    wh, snapshot = scratch_warehouse(spark, "backfill"), _snapshot(spark, root)
+    vault_load.replay_customer_history(spark, wh, snapshot.where(F.col("dt") != F.lit(day)))
+    return backfill_customer_day(wh, snapshot, day)
+
+
+def job_artist_vault_load(
+    spark: SparkSession, root: str, day: _dt.date = SNAPSHOT_DAY, load_ts: _dt.datetime = DEFAULT_LOAD_TS
+) -> DataFrame:
+    """Snapshot the artists for one day, load hub and satellite from that snapshot, and read them back."""
+    wh = scratch_warehouse(spark, "artist_vault")
+    raw = f"{wh.root}/raw"
+    write_snapshot(spark, with_provenance(StoreSources(spark, root)["artist"], load_ts), raw, "artist", day)
+    vault_load.load_entity_from_raw(wh, "artist", raw, day, load_ts)
+    again = vault_load.load_entity_from_raw(wh, "artist", raw, day, load_ts + _dt.timedelta(hours=1))
+    if any(n for _, n in again):
+        raise RuntimeError(f"a repeated load of {day} added rows: {again}")
+    hub = wh.table("hub_artist").select("artist_id", "artist_hk")
+    return hub.join(wh.table("sat_artist"), "artist_hk").select("artist_id", "artist_hk", "name", "hash_diff", "load_dt", "source")
+
+
+def vault_missing_parents(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load the vault and list the ids that its links refer to and no hub holds."""
+    wh = scratch_warehouse(spark, "missing_parents")
+    vault_load.raise_failures(vault_load.full_load(spark, StoreSources(spark, root), wh, load_ts))
+    return missing_parents(wh.table)
+
+
 def job_vault_marts(spark: SparkSession, root: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Load the vault, rebuild the fact and the three marts from it; return the customer mart."""
     vault_wh = scratch_warehouse(spark, "vault")
@@ -354,20 +393,23 @@ FROM {_STATES}
 
 VAULT_LINK_INCREMENTAL_SQL = _link_sql(LINK_BY_NAME["link_employee_customer"], _STATES, "load_dt")
 
-_HASHED_STATES = f"""
-SELECT customer_id, sha256(CAST(customer_id AS VARCHAR)) AS customer_hk, {_CUSTOMER_ATTRS},
-       {_composite([f"CAST({a} AS VARCHAR)" for a in CUSTOMER_ATTRIBUTES])} AS hash_diff, load_dt
-FROM {_STATES}
-"""
 
-VAULT_SAT_HISTORY_SQL = f"""
+def _history_sql(states: str) -> str:
+    return f"""
 SELECT customer_hk, {_CUSTOMER_ATTRS}, hash_diff, load_dt, '{DEFAULT_SOURCE}' AS source
 FROM (
   SELECT *, LAG(hash_diff) OVER (PARTITION BY customer_hk ORDER BY load_dt) AS prev
-  FROM ({_HASHED_STATES})
+  FROM (
+    SELECT customer_id, sha256(CAST(customer_id AS VARCHAR)) AS customer_hk, {_CUSTOMER_ATTRS},
+           {_composite([f"CAST({a} AS VARCHAR)" for a in CUSTOMER_ATTRIBUTES])} AS hash_diff, load_dt
+    FROM {states}
+  )
 ) WHERE prev IS NULL OR prev <> hash_diff
 """
 
+
+VAULT_SAT_HISTORY_SQL = _history_sql(_STATES)
+
 SAT_CUSTOMER_AS_OF_SQL = f"""
 SELECT DISTINCT ON (customer_hk) h.customer_id, s.customer_hk, {", ".join("s." + a for a in CUSTOMER_ATTRIBUTES)},
        s.hash_diff, s.load_dt
@@ -395,6 +437,55 @@ FROM days d CROSS JOIN tables t
 LEFT JOIN counts c ON c.table_name = t.table_name AND c.load_dt = d.load_dt
 """
 
+JOB_VAULT_DELTA_LOAD_SQL = f"""
+WITH offered AS (
+  SELECT dt, COUNT(*) AS n, COUNT(support_rep_id) AS pairs FROM ({MARKED_STATES_SQL}) WHERE is_new GROUP BY dt
+)
+SELECT r.dt, r.table_name,
+       CAST(COALESCE(CASE WHEN r.table_name = 'link_employee_customer' THEN o.pairs ELSE o.n END, 0) AS BIGINT) AS rows_offered,
+       r.rows_added
+FROM ({JOB_CUSTOMER_HISTORY_REPLAY_SQL}) r LEFT JOIN offered o ON o.dt = r.dt
+"""
+
+
+def _backfill_sql(day: _dt.date) -> str:
+    """Vault rows that only a load of all days has, or only one without ``day``."""
+    others = f"(SELECT * FROM {_STATES} WHERE dt <> DATE '{day.isoformat()}')"
+    parts = []
+    for name, hk, sql in [
+        ("hub_customer", "customer_hk", lambda s: _hub_sql(HUB_BY_NAME["hub_customer"], s, "load_dt")),
+        ("link_employee_customer", "employee_customer_hk", lambda s: _link_sql(LINK_BY_NAME["link_employee_customer"], s, "load_dt")),
+        ("sat_customer", "customer_hk", _history_sql),
+    ]:
+        for change, a, b in [("added", _STATES, others), ("removed", others, _STATES)]:
+            parts.append(f"SELECT '{name}' AS table_name, {hk} AS row_hk, load_dt, '{change}' AS change FROM (({sql(a)}) EXCEPT ({sql(b)}))")
+    return "\nUNION ALL\n".join(parts)
+
+
+JOB_VAULT_BACKFILL_DAY_SQL = _backfill_sql(SNAPSHOT_DAY)
+
+JOB_ARTIST_VAULT_LOAD_SQL = f"""
+SELECT artist_id, sha256(CAST(artist_id AS VARCHAR)) AS artist_hk, name, {_composite(["name"])} AS hash_diff,
+       {LOAD_TS_SQL} AS load_dt, '{DEFAULT_SOURCE}' AS source
+FROM artist
+"""
+
+
+def _missing_parents_sql() -> str:
+    parts = []
+    for link in LINKS:
+        for k, (column, hk) in enumerate(link.parts):
+            hub, other = next(h for h in HUBS if h.hk == hk), link.parts[1 - k][0]
+            parts.append(f"""
+SELECT '{link.name}' AS link_name, '{hub.name}' AS hub_name, {column} AS missing_id, COUNT(DISTINCT {other}) AS pairs
+FROM {link.source} s
+WHERE {column} IS NOT NULL AND {other} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {hub.source} h WHERE h.{hub.key} = s.{column})
+GROUP BY {column}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+VAULT_MISSING_PARENTS_SQL = _missing_parents_sql()
+
 DEDUP_BUSINESS_KEY_SQL = f"""
 SELECT DISTINCT ON (customer_id) dt, extracted_at, customer_id, {_CUSTOMER_ATTRS}, support_rep_id
 FROM customer_snapshot WHERE customer_id IS NOT NULL

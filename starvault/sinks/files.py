@@ -27,6 +27,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def newest(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The entry of ``folder`` last changed among those named ``prefix...``; None if there is none."""
+    fs, p = _fs_and_path(spark, folder)
+    found = [s for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)] if fs.exists(p) else []
+    return str(max(found, key=lambda s: s.getModificationTime()).getPath()) if found else None
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` (whose parent must exist); raise if the move fails."""
     fs, s = _fs_and_path(spark, src)

@@ -133,8 +133,7 @@ class Warehouse:
             raise ContractViolation(name, counts)
 
         if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+            self._point_to(name, location)
         else:
             self._register(name, location)
         if analyze:
@@ -167,21 +166,44 @@ class Warehouse:
         return int(obs.get["rows"])
 
     def replace(self, rows: DataFrame, name: str, bucket_by: list[str] | None = None) -> None:
-        """Make ``rows``, which may read the table itself, the table's only rows.
+        """Make ``rows``, which may read the table itself, the table's only rows (see :meth:`replace_all`)."""
+        self.replace_all({name: (rows, bucket_by)})
+
+    def replace_all(self, tables: dict[str, tuple[DataFrame, list[str] | None]]) -> None:
+        """Make each table's new rows its only rows; they may read any of the tables.
 
-        They are written beside the old ones, which stay readable until the catalog points to
-        the new folder; a later session needs the same catalog to find it.
+        All are written beside the old ones, which stay readable until every write is complete.
+        Then the catalog points to the new folders, and back to the old ones if it fails half
+        way; a later session needs the same catalog to find them.
         """
-        version = f"v{uuid.uuid4().hex[:12]}"
-        beside = self.qualified(f"{name}_{version}")
-        location = f"{self.path(name)}/_{version}"
-        writer = rows.write.format(self.format).option("path", location)
-        if self.buckets and bucket_by:
-            writer = writer.bucketBy(self.buckets, *bucket_by).sortBy(*bucket_by)
-        writer.saveAsTable(beside)
+        moves: dict[str, tuple[str, str]] = {}
+        for name, (rows, bucket_by) in tables.items():
+            version = f"v{uuid.uuid4().hex[:12]}"
+            beside = self.qualified(f"{name}_{version}")
+            location = f"{self.path(name)}/_{version}"
+            writer = rows.write.format(self.format).option("path", location)
+            if self.buckets and bucket_by:
+                writer = writer.bucketBy(self.buckets, *bucket_by).sortBy(*bucket_by)
+            writer.saveAsTable(beside)
+            self.spark.sql(f"DROP TABLE {beside}")  # only its name: the files are for the table
+            moves[name] = (self.location(name), location)
+        done = []
+        try:
+            for name, (_, new) in moves.items():
+                done.append(name)
+                self._point_to(name, new)
+        except Exception:
+            for name in done:
+                self._point_to(name, moves[name][0])
+            raise
+
+    def location(self, name: str) -> str:
+        """The folder that the catalog gives for a table."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first().data_type
+
+    def _point_to(self, name: str, location: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        self.spark.sql(f"DROP TABLE {beside}")  # only its name: the files belong to the table now
 
     # -- statistics --------------------------------------------------------------------
 

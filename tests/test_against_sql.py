@@ -26,6 +26,12 @@ CASES = {
     "sat_customer_as_of": (vault.sat_customer_as_of, vault.SAT_CUSTOMER_AS_OF_SQL),
     "link_current_parent": (vault.link_current_parent, vault.LINK_CURRENT_PARENT_SQL),
     "job_customer_history_replay": (vault.job_customer_history_replay, vault.JOB_CUSTOMER_HISTORY_REPLAY_SQL),
+    "job_vault_delta_load": (vault.job_vault_delta_load, vault.JOB_VAULT_DELTA_LOAD_SQL),
+    "job_vault_backfill_day": (vault.job_vault_backfill_day, vault.JOB_VAULT_BACKFILL_DAY_SQL),
+    "job_artist_vault_load": (vault.job_artist_vault_load, vault.JOB_ARTIST_VAULT_LOAD_SQL),
+    "vault_missing_parents": (vault.vault_missing_parents, vault.VAULT_MISSING_PARENTS_SQL),
+    "dim_customer_history": (star.dim_customer_history, star.DIM_CUSTOMER_HISTORY_SQL),
+    "job_sales_restatement": (star.job_sales_restatement, star.JOB_SALES_RESTATEMENT_SQL),
     "dedup_business_key": (vault.dedup_business_key, vault.DEDUP_BUSINESS_KEY_SQL),
     "conform_types": (vault.conform_types, vault.CONFORM_TYPES_SQL),
     "bronze_snapshot_read": (vault.bronze_snapshot_read, vault.BRONZE_SNAPSHOT_READ_SQL),
@@ -61,7 +67,8 @@ ODD_CASES = [
     "employee_reporting_chain", "sat_customer_as_of", "job_customer_history_replay", "fact_sales_rejects",
     "stream_customer_history", "vault_sat_append", "vault_hub_append", "conform_types", "bronze_snapshot_read",
     "link_invoice_track", "sat_track", "hub_invoice", "sat_customer", "link_playlist_track", "sat_playlist_track",
-    "dim_genre", "dim_customer", "dim_employee", "dim_album",
+    "dim_genre", "dim_customer", "dim_employee", "dim_album", "dim_customer_history", "job_vault_delta_load",
+    "job_vault_backfill_day", "vault_missing_parents",
 ]
 
 
@@ -112,3 +119,4 @@ def test_a_stream_reads_a_table_of_several_files(spark, tables_dir, tmp_path):
     query = stream.writeStream.format("memory").queryName("several_files").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("several_files").count() == spark.read.parquet(source).count()
+    spark.catalog.dropTempView("several_files")

@@ -100,8 +100,8 @@ def test_rerun_adds_nothing_and_older_snapshot_is_refused(spark, scratch):
 def test_unknown_entity_fails_before_writing(spark, scratch):
     snap = spark.createDataFrame([(dt.date(2025, 6, 1),)], "dt date")
     with pytest.raises(ValueError, match="unknown vault entity"):
-        vault_load.load_entity_day(scratch, "nobody", snap, dt.date(2025, 6, 1))
-    assert spark.catalog.listTables(scratch.database) == []
+        vault_load.load_entity_day(scratch, "nobody", snap, dt.date(2025, 6, 1), day(1))
+    assert [t.name for t in spark.catalog.listTables(scratch.database) if not t.isTemporary] == []
 
 
 def test_invoice_lines_for_one_track_stay_apart(spark, scratch):
@@ -158,5 +158,5 @@ def test_artists_load_from_the_raw_layer(spark, scratch):
     artists = spark.createDataFrame([(1, "A"), (2, None), (3, "C")], "artist_id bigint, name string")
     raw = f"{scratch.root}/raw"
     bronze.write_snapshot(spark, bronze.with_provenance(artists, dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)), raw, "artist", when)
-    assert vault_load.load_entity_from_raw(scratch, "artist", raw, when) == [("hub_artist", 3), ("sat_artist", 3)]
-    assert vault_load.load_entity_from_raw(scratch, "artist", raw, when) == [("hub_artist", 0), ("sat_artist", 0)]
+    assert vault_load.load_entity_from_raw(scratch, "artist", raw, when, day(1)) == [("hub_artist", 3), ("sat_artist", 3)]
+    assert vault_load.load_entity_from_raw(scratch, "artist", raw, when, day(1)) == [("hub_artist", 0), ("sat_artist", 0)]
