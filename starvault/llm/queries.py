@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starvault.llm.decontamination import overlapping
 from starvault.llm.frames import table
+from starvault.llm.language_id import language_report
 from starvault.llm.license_scan import licensed
 from starvault.llm.near_duplicates import near_duplicate_groups
 from starvault.llm.quality_rules import quality_report
@@ -14,6 +15,7 @@ from starvault.llm.secret_scan import secret_report
 from starvault.llm.sequence_packing import packed_layout
 from starvault.llm.sharding import shard_layout
 from starvault.llm.toxicity import toxicity_report
+from starvault.llm.whitening import whitened_embeddings
 
 
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,3 +61,13 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain passages of benchmark items."""
     return overlapping(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def whitened(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the components of greatest variance, each scaled to variance one."""
+    return whitened_embeddings(table(spark, sf_dir, "embeddings"))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language_report(table(spark, sf_dir, "documents"))
