@@ -20,7 +20,7 @@ from starvault.llm.words import Hasher, mixed, texts, windows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echoes", "n_upper", "n_marks")
 _BYTES = {
-    "n_symbols": b"[#*$%&|<>]",
+    "n_symbols": b"#*$%&|<>",
     "n_upper": bytes(range(ord("A"), ord("Z") + 1)),
     "n_marks": b"!?",
 }

@@ -25,7 +25,7 @@ def made_up_texts():
     shared = line(14)
     out = [line(random.randint(1, 90)) for _ in range(30)]
     out += [f"{line(9)}\n{shared}\n{line(9)}" for _ in range(4)] + [out[3], out[3], out[5] + " more", " ".join(out[7].split()[:-1])]
-    return [*out, None, "", " \n ", "ab" * 60, "ab" * 61, f"{shared}\n" * 3, "word " * 200, line(4000), "three short words", "three short words"]
+    return [*out, None, "", " \n ", "ab" * 60, "ab" * 61, f"{shared}\n" * 3, "word " * 200, line(4000), "three short words", "three short words", "a [b] [c] # $5 <i> x|y & 3%*"]
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +54,12 @@ def test_trigram_query_joins_literals_and_skips_patterns_without_any():
 
 def test_secrets_match_a_plain_scan(spark):
     # Credentials made up for the test.
-    texts = ["token = 'abcdef123'", "é secret:short token=token:abcdefgh", "AKIA" + "Z" * 16, "x" + "0a" * 14, "API_KEY: abc", None, "", "PassWord=hunter22 AKIAX"]
+    texts = ["token = 'abcdef123'", "é secret:short token=token:abcdefgh", "AKIA" + "Z" * 16, "x" + "0a" * 14, "API_KEY: abc", None, "", "PassWord=hunter22 AKIAX", "to\u212aen=abcdefgh", "to\u212aen=abcdefgh pa\u017fswd=abcdefgh token=abcdefgh"]
     got = by_id(secret_scan.secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
     for k, text in enumerate(texts):
         found = []
         for kind, pattern, group, least in (("assign", secret_scan.BASE_RULES[0].pattern, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)):
-            found += [(m.start(), len(found), f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+            found += [(m.start(), len(found), f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text or "") if len(m[group]) >= least and m[0].isascii()]
         assert got[k].base_sha256 == hashlib.sha256(",".join(x[2] for x in sorted(found)).encode()).hexdigest()
 
 
@@ -79,6 +79,8 @@ def test_rule_statistics_match_a_plain_count(docs, rows, spark):
             at[tuple(words[i : i + 8])].append(i)
         repeated = {j for places in at.values() if len(places) > 1 for i in places for j in range(i, i + 8)}
         assert (got[k].n_words, got[k].word_chars, got[k].n_dup_lines, got[k].n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert got[k].n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert got[k].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     assert quality_rules.good_documents(docs, labels).count() == sum(r.kept for r in got.values())
 
 
