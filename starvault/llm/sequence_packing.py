@@ -160,7 +160,7 @@ def token_pieces(text: Column | str, json: str, capacity: int, with_ids: bool =
             data = whole.astype("<u4").tobytes()
             crc = [zlib.crc32(data[4 * a : 4 * (a + s)]) for a, s in zip(at.tolist(), size.tolist(), strict=True)]
             # Pieces lie in the order of their ids, without gaps.
-            fields.append((piece, start, size, np.array(crc, np.int64), whole if with_ids else whole[:0]))
+            fields.append((piece, start, size, np.array(crc, np.int64), whole if with_ids else np.zeros(0, whole.dtype)))
             sizes.append(count)
         joined = [np.concatenate(x) for x in zip(*fields, strict=True)] or [np.zeros(0, np.int64)] * 5
         ends = lambda x: pa.array(np.concatenate([[0], np.cumsum(x)]), pa.int32())

@@ -1,6 +1,6 @@
 """Vectorised word scans over Arrow text columns.
 
-A column's texts are read as one UTF-8 buffer with numpy, some megabytes at a time, so that
+A column's texts are read as one UTF-8 buffer with numpy, half a megabyte at a time, so that
 no Python object is made per word. Words are runs of bytes other than ASCII white space.
 Hashes are 64-bit polynomials of the bytes, equal in every process.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
