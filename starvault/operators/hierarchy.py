@@ -69,3 +69,26 @@ def reporting_chain(employee: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("cycle"), None).otherwise(F.size("path")).cast("int").alias("depth"),
         F.when(F.col("cycle"), None).otherwise(F.col("path")).alias("chain"),
     )
+
+
+def teams(employee: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(employee_id, member_id)`` for every employee and each member of the team below, itself included.
+
+    Members are all from whom following managers leads to the employee, each once, also in a
+    loop of managers, whose members are in each other's teams. Every round joins the known
+    pairs with themselves, so the reach doubles; pairs are checkpointed like the chains above.
+    """
+    people = employee.select("employee_id", "reports_to").where(F.col("employee_id").isNotNull()).distinct()
+    ids = people.select("employee_id").distinct()
+    own = ids.select("employee_id", F.col("employee_id").alias("member_id"))
+    direct = people.select(F.col("reports_to").alias("employee_id"), F.col("employee_id").alias("member_id"))
+    pairs = own.unionByName(direct.join(ids, "employee_id", "left_semi")).distinct().checkpoint()
+    known = pairs.count()
+    for _ in range(max_rounds):
+        below = pairs.select(F.col("employee_id").alias("_via"), F.col("member_id").alias("_member"))
+        reached = pairs.where("employee_id <> member_id").join(below, F.col("member_id") == F.col("_via"))
+        pairs = pairs.unionByName(reached.select("employee_id", F.col("_member").alias("member_id"))).distinct().checkpoint()
+        before, known = known, pairs.count()
+        if known == before:
+            return pairs
+    raise RuntimeError(f"teams did not resolve in {max_rounds} rounds")

@@ -129,6 +129,24 @@ def sales_by_employee(fact: DataFrame, employee: DataFrame, customer: DataFrame)
     )
 
 
+def sales_by_team(sales: DataFrame, employee: DataFrame, team: DataFrame) -> DataFrame:
+    """Per employee: members of the team below (itself included), their sales and revenue.
+
+    ``team`` has a row ``(employee_id, member_id)`` per member. Sales are summed per representative
+    first. Sales without a representative in ``employee`` belong to no team.
+    """
+    own = sales.groupBy(F.col("employee_id").alias("member_id")).agg(
+        F.count(F.lit(1)).alias("_sales"), F.sum("total_amount").cast("decimal(38,2)").alias("_revenue")
+    )
+    totals = team.join(own, "member_id", "left").groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("team_size"),
+        F.coalesce(F.sum("_sales"), F.lit(0)).alias("sales_count"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+    names = employee.select("employee_id", full_name("last_name", "first_name").alias("full_name"))
+    return names.join(totals, "employee_id").select("employee_id", "full_name", "team_size", "sales_count", "revenue")
+
+
 def sales_by_employee_corrected(fact: DataFrame, employee: DataFrame, customer: DataFrame) -> DataFrame:
     """Per representative with sales: clients, invoice lines sold, revenue."""
     t = _employee_totals(fact, employee, customer)

@@ -17,9 +17,11 @@ from starvault.config import DEFAULT_LOAD_TS
 from starvault.jobs.star_refresh import StarRefresh
 from starvault.jobs.star_refresh import fact_revenue_reconcile as _reconcile
 from starvault.operators.contracts import violations
-from starvault.operators.hierarchy import reporting_chain
+from starvault.operators.hierarchy import reporting_chain, teams
 from starvault.operators.snapshots import customer_versions, daily_states, snapshot_day
-from starvault.plans import star
+from starvault.plans import marts, star
+from starvault.plans.baskets import bought_together
+from starvault.plans.invoice_checks import total_mismatches
 from starvault.plans.restatement import restated_sales
 from starvault.queries.common import LOAD_TS_SQL, scratch_warehouse
 from starvault.schemas import CUSTOMER_COLUMNS, STAR_SPECS
@@ -118,6 +120,26 @@ def job_sales_restatement(
     return restated_sales(sales, reps(day_a), reps(day_b))
 
 
+def mart_sales_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rolled up the reporting tree: each employee with the whole team below."""
+    shared_root(spark)  # checkpoints of the iteration go to the shared folder
+    s = StoreSources(spark, root)
+    sales = star.fact_sales(s["invoice_line"], s["invoice"], s["track"], s["album"], s["store_customer"])
+    return marts.sales_by_team(sales, s["employee"], teams(s["employee"]))
+
+
+def track_bought_together(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each track, the ``k`` tracks most often bought on the same invoice."""
+    s = StoreSources(spark, root)
+    return bought_together(s["invoice_line"], s["track"], k)
+
+
+def invoice_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose billed total differs from the sum of their lines, and lines billed on no invoice."""
+    s = StoreSources(spark, root)
+    return total_mismatches(s["invoice"], s["invoice_line"])
+
+
 def job_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all eleven star targets; one row per target with its published row count."""
     return _refresh(spark, root, "star_refresh", analyze=True).run()
@@ -214,6 +236,43 @@ SELECT rep AS employee_id, SUM(a) AS sales_a, SUM(b) AS sales_b, SUM(a * amount)
 FROM credits GROUP BY rep
 """
 
+MART_SALES_BY_TEAM_SQL = """
+WITH RECURSIVE team(employee_id, member_id) AS (
+  SELECT employee_id, employee_id FROM employee WHERE employee_id IS NOT NULL
+  UNION
+  SELECT t.employee_id, e.employee_id FROM team t JOIN employee e ON e.reports_to = t.member_id WHERE e.employee_id IS NOT NULL
+),
+own AS (
+  SELECT c.support_rep_id AS member_id, COUNT(*) AS n, SUM(l.unit_price * l.quantity) AS amount
+  FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id JOIN track t ON t.track_id = l.track_id
+  JOIN album a ON a.album_id = t.album_id JOIN store_customer c ON c.customer_id = i.customer_id GROUP BY 1
+),
+totals AS (
+  SELECT t.employee_id, COUNT(*) AS team_size, COALESCE(SUM(o.n), 0) AS sales_count, COALESCE(SUM(o.amount), 0) AS revenue
+  FROM team t LEFT JOIN own o ON o.member_id = t.member_id GROUP BY 1
+)
+SELECT e.employee_id, e.last_name || ' ' || e.first_name AS full_name, t.team_size, t.sales_count, t.revenue
+FROM employee e JOIN totals t ON t.employee_id = e.employee_id
+"""
+
+TRACK_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT invoice_id, track_id FROM invoice_line WHERE invoice_id IS NOT NULL AND track_id IN (SELECT track_id FROM track)),
+counts AS (
+  SELECT a.track_id, b.track_id AS other_track_id, COUNT(*) AS invoices
+  FROM bought a JOIN bought b ON a.invoice_id = b.invoice_id AND a.track_id <> b.track_id GROUP BY 1, 2
+)
+SELECT track_id, rank, other_track_id, invoices FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY track_id ORDER BY invoices DESC, other_track_id) AS rank FROM counts
+) WHERE rank <= 10
+"""
+
+INVOICE_TOTAL_MISMATCHES_SQL = """
+WITH sums AS (SELECT invoice_id, SUM(unit_price * quantity) AS lines_total, COUNT(*) AS lines FROM invoice_line GROUP BY 1)
+SELECT COALESCE(i.invoice_id, s.invoice_id) AS invoice_id, i.total, COALESCE(s.lines_total, 0) AS lines_total, COALESCE(s.lines, 0) AS lines
+FROM (SELECT *, true AS billed FROM invoice) i FULL JOIN sums s ON s.invoice_id = i.invoice_id
+WHERE i.billed IS NULL OR i.total IS DISTINCT FROM COALESCE(s.lines_total, 0)
+"""
+
 # Walk up the managers one step at a time; stop a walk when it revisits an employee.
 EMPLOYEE_REPORTING_CHAIN_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT employee_id, reports_to FROM employee WHERE employee_id IS NOT NULL),

@@ -32,6 +32,9 @@ CASES = {
     "vault_missing_parents": (vault.vault_missing_parents, vault.VAULT_MISSING_PARENTS_SQL),
     "dim_customer_history": (star.dim_customer_history, star.DIM_CUSTOMER_HISTORY_SQL),
     "job_sales_restatement": (star.job_sales_restatement, star.JOB_SALES_RESTATEMENT_SQL),
+    "mart_sales_by_team": (star.mart_sales_by_team, star.MART_SALES_BY_TEAM_SQL),
+    "track_bought_together": (star.track_bought_together, star.TRACK_BOUGHT_TOGETHER_SQL),
+    "invoice_total_mismatches": (star.invoice_total_mismatches, star.INVOICE_TOTAL_MISMATCHES_SQL),
     "dedup_business_key": (vault.dedup_business_key, vault.DEDUP_BUSINESS_KEY_SQL),
     "conform_types": (vault.conform_types, vault.CONFORM_TYPES_SQL),
     "bronze_snapshot_read": (vault.bronze_snapshot_read, vault.BRONZE_SNAPSHOT_READ_SQL),
@@ -68,7 +71,7 @@ ODD_CASES = [
     "stream_customer_history", "vault_sat_append", "vault_hub_append", "conform_types", "bronze_snapshot_read",
     "link_invoice_track", "sat_track", "hub_invoice", "sat_customer", "link_playlist_track", "sat_playlist_track",
     "dim_genre", "dim_customer", "dim_employee", "dim_album", "dim_customer_history", "job_vault_delta_load",
-    "job_vault_backfill_day", "vault_missing_parents",
+    "job_vault_backfill_day", "vault_missing_parents", "track_bought_together", "invoice_total_mismatches",
 ]
 
 

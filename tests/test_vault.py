@@ -160,3 +160,63 @@ def test_artists_load_from_the_raw_layer(spark, scratch):
     bronze.write_snapshot(spark, bronze.with_provenance(artists, dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)), raw, "artist", when)
     assert vault_load.load_entity_from_raw(scratch, "artist", raw, when, day(1)) == [("hub_artist", 3), ("sat_artist", 3)]
     assert vault_load.load_entity_from_raw(scratch, "artist", raw, when, day(1)) == [("hub_artist", 0), ("sat_artist", 0)]
+
+
+def test_marts_agree_when_artists_and_representatives_are_unknown(spark, tables_dir):
+    from starvault.jobs.star_refresh import StarRefresh
+    from starvault.jobs.vault_marts import build_vault_marts, reconcile
+    from starvault.plans.missing_parents import missing_parents
+    from starvault.queries.common import scratch_warehouse
+    from starvault.sources.store import StoreSources
+
+    src = StoreSources(spark, f"{tables_dir}/sf0.001")
+    artist, employee = src["artist"], src["employee"]
+    src = StoreSources(spark, src.root, tables={"artist": artist.where("artist_id % 3 <> 0"), "employee": employee.where("employee_id % 2 <> 0")})
+    wh, marts = scratch_warehouse(spark, "vault"), scratch_warehouse(spark, "marts")
+    vault_load.raise_failures(vault_load.full_load(spark, src, wh, day(8)))
+    assert {"hub_artist", "hub_employee"} <= {r.hub_name for r in missing_parents(wh.table).collect()}
+    build_vault_marts(wh, marts, day(8))
+    rows = reconcile(spark, StarRefresh(spark, src, scratch_warehouse(spark, "star"), day(8), analyze=False), marts).collect()
+    assert all(r.rows_only_star == r.rows_only_vault == 0 < r.rows_star for r in rows)
+
+
+def _late_day_snapshot(spark, rows):
+    """Rows (day, customer, company, representative) as the daily extract holds them."""
+    from starvault.operators.snapshots import SNAPSHOT_COLUMNS
+
+    full = [(dt.date(2025, 6, d), day(d), c, "F", "L", company, *[None] * 7, "e@x", rep) for d, c, company, rep in rows]
+    types = ["date", "timestamp", "bigint", *["string"] * 11, "double"]
+    return spark.createDataFrame(full, ", ".join(f"{c} {t}" for c, t in zip(SNAPSHOT_COLUMNS, types, strict=True)))
+
+
+def test_a_late_day_corrects_the_history_once(spark, scratch):
+    from starvault.operators.snapshots import MissingSnapshot
+    from starvault.plans.corrections import backfill_customer_day
+    from starvault.queries.common import scratch_warehouse
+
+    rows = [(2, 1, "A", 1.0), (3, 1, "B", 1.0), (4, 1, "A", 1.0)]  # A, B, A
+    rows += [(2, 2, "A", 1.0), (3, 2, "B", 2.0), (4, 2, "B", 2.0)]  # A, B, B: the version and the link move
+    rows += [(3, 3, "A", 1.0), (4, 3, "A", 1.0), (3, 4, "A", None), (2, 5, "A", 1.0), (3, 5, "B", 1.0), (5, 5, "A", 1.0)]
+    snapshot, late = _late_day_snapshot(spark, rows), dt.date(2025, 6, 3)
+    vault_load.replay_customer_history(spark, scratch, snapshot.where(F.col("dt") != F.lit(late)))
+    changes = [(r.table_name, r.load_dt.day, r.change) for r in backfill_customer_day(scratch, snapshot, late).collect()]
+    assert sorted(c for c in changes if c[0] == "sat_customer") == sorted(
+        ("sat_customer", d, c) for d, c in [(3, "added"), (4, "added"), (3, "added"), (4, "removed"), (3, "added"), (4, "removed"), (3, "added"), (3, "added"), (5, "added")]
+    )
+    in_order = scratch_warehouse(spark, "in_order")
+    vault_load.replay_customer_history(spark, in_order, snapshot)
+    for name in vault_load.CUSTOMER_HISTORY_TARGETS:
+        assert scratch.table(name).exceptAll(in_order.table(name)).count() == in_order.table(name).exceptAll(scratch.table(name)).count() == 0
+    assert backfill_customer_day(scratch, snapshot, late).count() == 0
+    with pytest.raises(MissingSnapshot):
+        backfill_customer_day(scratch, snapshot, dt.date(2025, 6, 9))
+
+
+def test_changes_of_a_second_day_reach_the_satellites(spark, scratch):
+    from starvault.sources.store import StoreSources
+
+    artist = spark.createDataFrame([(1, "A"), (2, "B")], "artist_id bigint, name string")
+    others = {"genre", "playlist", "album", "employee", "track", "store_customer", "invoice", "invoice_line", "playlist_track"}
+    assert vault_load.full_load(spark, StoreSources(spark, tables={"artist": artist}), scratch, day(1), skip_sources=others)["sat_artist"] == 2
+    renamed = artist.withColumn("name", F.concat("name", F.col("artist_id").cast("string")))
+    assert vault_load.full_load(spark, StoreSources(spark, tables={"artist": renamed}), scratch, day(2), skip_sources=others)["sat_artist"] == 2
