@@ -21,6 +21,7 @@ from starvault.llm.words import Hasher, texts
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _SLOTS = 1 << 21
 _MOST_WORDS = 1 << 19  # kept by a worker; then it starts anew
+_MOST_PARTS = 1 << 15  # kept as strings, which take ten times the room
 
 # A lower-casing tokenizer that splits texts by this pattern sees letters and the marks after them as two parts.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -62,6 +63,8 @@ class WordTokens:
         """Ids of each word, through its parts where they are known to be independent."""
         plain = [_PLAIN.fullmatch(w) for w in words] if self.parts_only else [None] * len(words)
         pairs = [m and (m[1].lower(), m[2]) for m in plain]
+        if len(self.parts) > _MOST_PARTS:
+            self.parts = {"": ()}
         if new := list({p for pair in pairs if pair for p in pair if p not in self.parts}):
             found = self.parts_only.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = tuple(found.ids)
