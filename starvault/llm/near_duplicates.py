@@ -26,6 +26,7 @@ SIMILAR = 75  # per cent of the union that two sets must share
 SIDE = 8  # groups in each collection: 64 tables
 GROUP = 2  # minhashes in a group
 MOST_BITS = 30  # of 128 in which two sketches may differ; sets at the threshold differ in more with a chance of 0.02 %
+_PAIRS = 256  # whose sets are held at once while they are compared
 _random = np.random.default_rng(20)
 _TURN = _random.integers(1, 1 << 63, (2 * SIDE * GROUP, 2), np.uint64) | np.uint64(1)
 
@@ -80,10 +81,11 @@ def _sketch(column: pa.Array) -> pa.Array:
 def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two texts' sets are similar enough."""
     out = []
-    sets = [[s[f[i] : f[i + 1]] for s, f in shingle_sets(c) for i in range(len(f) - 1)] for c in (one, other)]
-    for a, b in zip(*sets, strict=True):
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(shared > 0 and 100 * shared >= SIMILAR * (len(a) + len(b) - shared))
+    for low in range(0, len(one), _PAIRS):
+        sets = [[s[f[i] : f[i + 1]] for s, f in shingle_sets(c.slice(low, _PAIRS)) for i in range(len(f) - 1)] for c in (one, other)]
+        for a, b in zip(*sets, strict=True):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(shared > 0 and 100 * shared >= SIMILAR * (len(a) + len(b) - shared))
     return pa.array(out, pa.bool_())
 
 
@@ -110,13 +112,16 @@ def _possible_pairs(apart: DataFrame) -> DataFrame:
     """
     sets = apart.select("node", "component", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles"))
     each = saved(sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
-    often = each.groupBy("shingle").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high")).where("often > 1")
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least")).where("often > 1")
     # Shingles of one set alone come first in the order; they are counted, not carried along.
-    ranked = each.join(often, "shingle").groupBy("node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("often", "shingle", (F.col("low") < F.col("high")).alias("between")))).alias("ranked"))
+    ranked = each.join(often, "shingle").groupBy("node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("often", "shingle", (F.col("low") < F.col("high")).alias("between"), "least"))).alias("ranked"))
     alone = F.col("size") - F.size("ranked")
     first = F.floor(F.col("size") * (100 - SIMILAR) / 100).cast("int") + 1 - alone
     early = ranked.select("node", "component", "size", alone.alias("alone"), F.posexplode(F.slice("ranked", 1, F.greatest(first, F.lit(0)))).alias("at", "s"))
-    early = saved(early.where("s.between").select("node", "component", "size", (F.col("size") - F.col("alone") - F.col("at")).alias("left"), "s.shingle"), "rare-shingles")
+    early = early.where("s.between").select("node", "component", "size", (F.col("size") - F.col("alone") - F.col("at")).alias("left"), "s.shingle", "s.least")
+    # A text of a template has too little left at the template's own shingles, even for the smallest set that has them.
+    partner = F.greatest(F.col("least"), F.col("size") * SIMILAR / 100)
+    early = saved(early.where((100 + SIMILAR) * F.col("left") >= SIMILAR * (F.col("size") + partner)).drop("least"), "rare-shingles")
     one, other = early.alias("one"), early.alias("other")
     enough = (100 + SIMILAR) * F.least("one.left", "other.left") >= SIMILAR * (F.col("one.size") + F.col("other.size"))
     met = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.node") < F.col("other.node")) & (F.col("one.component") != F.col("other.component"))
