@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starvault.session import new_run_folder
 
@@ -29,3 +29,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+
+
+def least_drawn(rows: DataFrame, draw: Column, most: int) -> DataFrame:
+    """The ``most`` rows with the smallest ``draw``, a 64-bit hash.
+
+    Rows are counted first, so that only about a fifth more than are wanted pass a limit on the
+    hash and are sorted, however many rows there are.
+    """
+    share = (1.2 * most + 200) / max(rows.count(), 1)
+    near = rows.where(draw < F.lit(int(share * 2.0**64) - 2**63)) if share < 1 else rows
+    return near.orderBy(draw).limit(most)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starvault.llm.frames import saved
+from starvault.llm.frames import least_drawn, saved
 from starvault.llm.words import Hasher, mixed, texts, windows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echoes", "n_upper", "n_marks")
@@ -166,7 +166,7 @@ class QualityModel:
         ``most_lost`` of all labelled good documents exceed; without any, only the fixed rules reject.
         """
         passing = stats.where(~fails_rules())
-        drawn = passing.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(trees * tree_rows)
+        drawn = least_drawn(passing, F.xxhash64("doc_id", F.lit(seed)), trees * tree_rows)
         sample = np.array([r[0] for r in drawn.select(F.array(*_features())).collect()])
         model = cls(IsolationForest.grown(sample, min(trees, len(sample)), seed) if len(sample) else None, 1.0)
         if labels is not None:
