@@ -21,7 +21,7 @@ from starvault.llm.words import Hasher, texts
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _SLOTS = 1 << 21
 _MOST_WORDS = 1 << 19  # kept by a worker; then it starts anew
-_MOST_PARTS = 1 << 15  # kept as strings, which take ten times the room
+_MOST_PARTS = 1 << 17  # kept as strings, which take ten times the room
 
 # A lower-casing tokenizer that splits texts by this pattern sees letters and the marks after them as two parts.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
