@@ -34,6 +34,14 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+def _extended(held: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``held`` with ``more`` after its first ``used`` numbers; its room doubles when it runs out."""
+    if used + len(more) > len(held):
+        held = np.concatenate([held[:used], np.zeros(used + 2 * len(more), held.dtype)])
+    held[used : used + len(more)] = more
+    return held
+
+
 class WordTokens:
     """Ids of words: word ``k`` has ``flat[start[k]:start[k] + size[k]]``."""
 
@@ -58,6 +66,7 @@ class WordTokens:
         self.parts: dict[str, tuple[int, ...]] = {"": ()}
         self.slot_hash, self.slot_word = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.int32)
         self.start, self.size, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.known, self.used = 0, 0  # words, and ids in ``flat``
 
     def _encoded(self, words: list[str]) -> list[tuple[int, ...]]:
         """Ids of each word, through its parts where they are known to be independent."""
@@ -83,17 +92,18 @@ class WordTokens:
             word = self.slot_word[slot].astype(np.int64)
             miss = np.flatnonzero(self.slot_hash[slot] != hashes)
             if len(miss):
-                if len(self.size) + len(miss) > _MOST_WORDS + len(starts):
+                if self.known + len(miss) > _MOST_WORDS + len(starts):
                     self._reset()
                     miss = np.arange(len(starts))
                 _, at, which = np.unique(hashes[miss], return_index=True, return_inverse=True)
                 at, data = miss[at], batch.data.tobytes()
                 ids = self._encoded([data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
                 size = np.fromiter(map(len, ids), np.int64, len(ids))
-                number = np.arange(len(self.size), len(self.size) + len(ids))
-                self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(size) - size])
-                self.size = np.concatenate([self.size, size])
-                self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))])
+                number = np.arange(self.known, self.known + len(ids))
+                self.start = _extended(self.start, self.known, self.used + np.cumsum(size) - size)
+                self.size = _extended(self.size, self.known, size)
+                self.flat = _extended(self.flat, self.used, np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum())))
+                self.known, self.used = self.known + len(ids), self.used + int(size.sum())
                 self.slot_hash[slot[at]], self.slot_word[slot[at]] = hashes[at], number
                 # Of new words in one slot the last stays; hash and number are of the same one.
                 word[miss] = number[which]
