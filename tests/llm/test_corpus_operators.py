@@ -201,6 +201,25 @@ def test_a_benchmark_passage_counts_in_full_around_replaced_words(spark):
     assert [tuple(r) for r in overlapping(docs, benchmark).collect()] == [(1, 9, 1, 15, 13)]
 
 
+def test_benchmark_overlaps_match_a_comparison_at_every_place(docs, rows, spark):
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(str.maketrans(license_scan.UPPER, license_scan.LOWER)))
+    items = [(k, " ".join((t or "").split()[2:40])) for k, t, *_ in rows[:12]] + [(50, "three short words"), (51, "Short, WORDS"), (52, ""), (53, None), (50, "three short words")]
+    expected = set()
+    for doc, text, *_ in rows:
+        have = words(text)
+        for item, wanted in {x for x in items if words(x[1])}:
+            want, least = words(wanted), min(10, len(words(wanted)))
+            for shift in range(least - len(want), len(have) - least + 1):
+                same = [0 <= shift + i < len(have) and have[shift + i] == w for i, w in enumerate(want)]
+                if any(all(same[i : i + 6]) for i in range(max(1, len(same) - 5))) and any(5 * sum(same[i : i + least]) >= 4 * least for i in range(len(same) - least + 1)):
+                    expected.add((doc, item))
+    found = overlapping(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.item_id) for r in found} == expected
+    kept = without_benchmark(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {k for k, *_ in rows} - {d for d, i in expected if i < 50}
+
+
 def test_empty_tables_give_no_rows(none, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     for found in (
