@@ -23,6 +23,7 @@ MASKS = ("111111", "11011011", "1110010011", "1011001101")  # 1: the word counts
 SHORTEST = min(map(len, MASKS))  # words; a shorter item has one seed, all of its words
 LEAST_WORDS = 10  # of an overlap, or the whole item if it is shorter
 FILTER_BITS = 1 << 28  # 32 MB; a larger benchmark lets more hashes into the join, with the same result
+_PROBES = (0, 12, 24, 36)  # how far a seed is shifted for each of its bits in the filter
 _HASHED = "struct<words:array<bigint>,seeds:array<struct<seed:bigint,place:int>>>"
 
 
@@ -31,10 +32,10 @@ def _lists(values: pa.Array, owner: np.ndarray, n: int) -> pa.ListArray:
 
 
 def _passes(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Which seeds the filter may hold: both of a seed's bits are set."""
+    """Which seeds the filter may hold: all of a seed's bits are set."""
     found = np.ones(len(seeds), bool)
-    for part in (seeds, seeds >> np.uint64(32)):
-        at = part & np.uint64(len(bits) * 64 - 1)
+    for shift in _PROBES:
+        at = seeds >> np.uint64(shift) & np.uint64(len(bits) * 64 - 1)
         found &= (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
@@ -84,10 +85,10 @@ def _hashed(text: Column | str, short: list[int], bits: np.ndarray | None = None
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
-    """Two bits for each seed, put together by Spark; about 32 times as many bits as seeds, up to FILTER_BITS."""
-    size = min(FILTER_BITS, max(1 << 16, 1 << (32 * seeds.count()).bit_length()))
-    both = F.array(F.col("seed"), F.shiftrightunsigned("seed", 32))
-    at = seeds.select(F.explode(both).alias("at")).select(F.col("at").bitwiseAND(F.lit(size - 1)).alias("at"))
+    """Some bits for each seed, put together by Spark. With 128 times as many bits as seeds, one foreign seed in a million passes."""
+    size = min(FILTER_BITS, max(1 << 16, 1 << (128 * seeds.count()).bit_length()))
+    each = F.array(*(F.shiftrightunsigned("seed", shift) for shift in _PROBES))
+    at = seeds.select(F.explode(each).alias("at")).select(F.col("at").bitwiseAND(F.lit(size - 1)).alias("at"))
     one = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("at") % 64).cast("int"))
     found = at.groupBy(F.shiftright("at", 6).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
     bits = np.zeros(size // 64, np.uint64)
