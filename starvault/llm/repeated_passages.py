@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starvault.llm.frames import saved
 from starvault.llm.words import Hasher, texts
+from starvault.plans.lookups import skew_aware_join
 
 LENGTH = 50  # bytes that must be equal
 GRAM = 18  # bytes of an anchor
@@ -150,7 +151,7 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Finds repeated strings in a partition sorted by anchor, some whole groups at a time."""
     held: list[pa.RecordBatch] = []
 
-    def solved(table: pa.Table) -> pa.RecordBatch:
+    def solved(table: pa.Table) -> list[pa.RecordBatch]:
         table = table.combine_chunks()
         anchor = table["anchor"].to_numpy()
         around = table["around"].combine_chunks()
@@ -159,8 +160,7 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         data = np.frombuffer(around.buffers()[2], np.uint8)[ends[0] : ends[-1]]
         group = np.cumsum(np.r_[0, anchor[1:] != anchor[:-1]])
         found = repeated_strings(group, table["doc_id"].to_numpy(), table["lead"].to_numpy().astype(np.int64), np.diff(ends), data)
-        use = found != 0
-        return pa.RecordBatch.from_arrays([pa.array(table[c].to_numpy()[use]) for c in ("doc_id", "content", "start")] + [pa.array(found[use])], ["doc_id", "content", "start", "strings"])
+        return table.select(["doc_id", "content", "start"]).append_column("strings", pa.array(found)).filter(pa.array(found != 0)).to_batches()
 
     for batch in batches:
         held.append(batch)
@@ -169,10 +169,10 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             anchor = table["anchor"].to_numpy()
             whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
             if whole:
-                yield solved(table.slice(0, whole))
+                yield from solved(table.slice(0, whole))
                 held = table.slice(whole).combine_chunks().to_batches()
     if sum(map(len, held)):
-        yield solved(pa.Table.from_batches(held))
+        yield from solved(pa.Table.from_batches(held))
 
 
 def _cut(text: Column | str, found: Column | str, copy: Column | str) -> Column:
@@ -202,6 +202,11 @@ def _cut(text: Column | str, found: Column | str, copy: Column | str) -> Column:
     return F.arrow_udf(cut, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,kept:binary>")(text, found, copy)
 
 
+def _name(of: Column) -> Column:
+    """128 bits that stand for a text or a passage in joins."""
+    return F.unhex(F.md5(of.cast("binary")))
+
+
 def without_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Each row's key, n_bytes, n_removed, n_spans, kept_sha256 and the remaining bytes (``kept``).
 
@@ -209,7 +214,7 @@ def without_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id")
     earlier one. A removed passage may end within a character. Null texts are empty. Rows of
     one key don't make each other repeats; a row without a key is neither cut nor compared.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text, F.crc32(F.col(text).cast("binary"))).alias("content"))
+    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), _name(F.coalesce(text, F.lit(""))).alias("content"))
     named = rows.where("doc_id is not null")
     # Of equal texts only the first is compared with others; the rest repeat it as a whole.
     contents = saved(named.select("doc_id", "content").distinct(), "contents")
@@ -225,7 +230,7 @@ def without_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id")
     around = named.join(first.join(shared, "doc_id"), ["doc_id", "content"]).select("doc_id", "content", F.explode(_around("text", "anchors")).alias("p")).select("doc_id", "content", "p.*")
     around = saved(around, "around-anchors") if hot else around
 
-    found = around.where(~F.col("anchor").isin(hot)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, "doc_id bigint, content bigint, start bigint, strings bigint")
+    found = around.where(~F.col("anchor").isin(hot)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, "doc_id bigint, content binary, start bigint, strings bigint")
     if hot:
         found = found.unionByName(_repeated_around_hot(around.where(F.col("anchor").isin(hot))))
     found = saved(found.groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "strings")).alias("found")), "repeated-strings")
@@ -251,14 +256,18 @@ def _repeated_around_hot(around: DataFrame) -> DataFrame:
     """The same answer for anchors with very many places.
 
     Places whose bytes around are equal are taken together. Their strings are grouped one by
-    one, and each place then compares its document with the earliest one of each string.
+    one, and each place then compares its document with the earliest one of each string. The
+    places of very frequent surroundings are dealt over many tasks for that.
     """
     alike = around.groupBy("around").agg(F.min("doc_id").alias("low"))
     strings = alike.select("around", "low", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("around") - LENGTH + 1), lambda k: F.substring("around", k, F.lit(LENGTH)))).alias("k", "string"))
     earliest = strings.groupBy("string").agg(F.min("low").alias("earliest"))
     by_place = strings.join(earliest, "string").groupBy("around").agg(F.collect_list(F.struct("k", "earliest")).alias("each"))  # 33 at most
     bits = F.aggregate("each", F.lit(0).cast("bigint"), lambda sum_, s: sum_ + F.when(s["earliest"] < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("bigint"), s["k"])).otherwise(0))
-    return around.join(by_place, "around").select("doc_id", "content", "start", bits.alias("strings")).where("strings <> 0")
+    # In hexadecimal, since frequent values are not counted for binary columns.
+    places = around.select("doc_id", "content", "start", F.md5("around").alias("alike"))
+    by_place = by_place.select(F.md5("around").alias("alike"), "each")
+    return skew_aware_join(places, by_place, "alike").select("doc_id", "content", "start", bits.alias("strings")).where("strings <> 0")
 
 
 def repeated_passage_report(docs: DataFrame) -> DataFrame:
