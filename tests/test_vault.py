@@ -1,6 +1,7 @@
 """Vault loaders on small hand-built batches."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -220,3 +221,23 @@ def test_changes_of_a_second_day_reach_the_satellites(spark, scratch):
     assert vault_load.full_load(spark, StoreSources(spark, tables={"artist": artist}), scratch, day(1), skip_sources=others)["sat_artist"] == 2
     renamed = artist.withColumn("name", F.concat("name", F.col("artist_id").cast("string")))
     assert vault_load.full_load(spark, StoreSources(spark, tables={"artist": renamed}), scratch, day(2), skip_sources=others)["sat_artist"] == 2
+
+
+def _moved_columns(df, capsys):
+    """The columns of the rows that a query moves between tasks, one text for each exchange."""
+    capsys.readouterr()
+    df.explain("formatted")
+    sections = re.split(r"\n\n+", capsys.readouterr().out)
+    return [re.search(r"Input \[\d+\]: \[(.*)\]", s).group(1) for s in sections if re.match(r"\(\d+\) Exchange", s.strip())]
+
+
+def test_links_and_satellites_move_ids_instead_of_hashes(spark, capsys):
+    lines = spark.range(10).selectExpr(
+        "id AS invoice_line_id", "id AS invoice_id", "id AS track_id", "1.00BD AS unit_price", "1L AS quantity", "current_timestamp() AS load_dt"
+    )
+    link = vault.link_rows(lines, LINK_BY_NAME["link_invoice_track"], "test", 4)
+    satellite = vault.satellite_rows(lines, SAT_BY_NAME["sat_invoice_line"], True, 4)
+    for rows in (link, satellite):
+        moved = _moved_columns(rows, capsys)
+        assert len(moved) == 1
+        assert "_hk" not in moved[0] and "hash_diff" not in moved[0]
