@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,3 +242,12 @@ def test_links_and_satellites_move_ids_instead_of_hashes(spark, capsys):
         moved = _moved_columns(rows, capsys)
         assert len(moved) == 1
         assert "_hk" not in moved[0] and "hash_diff" not in moved[0]
+
+
+def test_hash_keys_are_stored_compressed(spark, scratch):
+    rows = batch(spark, [(1, 10)], "invoice_id bigint, track_id bigint", day(1))
+    for _ in range(2):  # the second load appends to the table that the first one made
+        vault_load.load_target(scratch, "link_invoice_track", rows)
+        rows = rows.withColumn("track_id", F.lit(11).cast("bigint"))
+    files = [f.removeprefix("file://") for f in scratch.table("link_invoice_track").inputFiles()]
+    assert [pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files] == ["ZSTD"] * 2
