@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starvault.jobs import vault_load
 from starvault.operators.snapshots import daily_states
 from starvault.plans import star
+from starvault.queries import streams
 from starvault.queries.common import scratch_warehouse
 from starvault.session import new_run_folder
 from starvault.sources.store import StoreSources
@@ -119,3 +120,12 @@ def test_late_customer_states_take_their_place(spark, folder_of):
     cols = whole.table("sat_customer").columns
     assert whole.table("sat_customer").count() == 9
     assert _rows(wh.table("sat_customer"), cols) == _rows(whole.table("sat_customer"), cols)
+
+
+def test_small_files_of_a_table_share_a_batch(spark, tmp_path):
+    spark.range(8).repartition(4).write.parquet(f"{tmp_path}/invoice_line.parquet")
+    sizes = []
+    stream = streams.table_stream(spark, str(tmp_path), "invoice_line")
+    query = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sizes == [8]
