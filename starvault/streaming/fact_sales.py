@@ -7,7 +7,7 @@ at scale:
 
 * the lookup tables are read only for the keys the batch names: the batch's distinct keys
   are counted and, when small, broadcast into the scan of each lookup table, so the large
-  tables are filtered where they are read and never shuffled per batch;
+  tables are filtered where they are read and never shuffled for a small batch;
 * each batch is written to its own folder, ``batch=<id>``, replaced if the batch is run
   again after a failure, so a restart from the checkpoint neither loses nor repeats lines.
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starvault.plans import star
-from starvault.plans.lookups import restrict_to_keys
+from starvault.plans.lookups import broadcast_if_small
 from starvault.schemas import FACT_SALES
 from starvault.sources.store import StoreSources
 from starvault.streaming.checks import strictly_conformed
@@ -30,14 +30,25 @@ from starvault.streaming.checks import strictly_conformed
 BATCH_COLUMN = "batch"
 
 
+def _named(
+    sources: StoreSources, lines: DataFrame, table: str, key: str, parent: str, parent_key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that the lines name, and those of ``parent`` that these name.
+
+    With many keys both are returned whole: the fact's joins drop what no line names.
+    """
+    few = broadcast_if_small(lines.select(key).distinct())
+    if few is None:
+        return sources[table], sources[parent]
+    rows = sources[table].join(few, key, "left_semi")
+    parents = broadcast_if_small(rows.select(parent_key).distinct())
+    return rows, sources[parent] if parents is None else sources[parent].join(parents, parent_key, "left_semi")
+
+
 def fact_rows(lines: DataFrame, sources: StoreSources, created_at: _dt.datetime) -> DataFrame:
-    """Fact rows of one batch of invoice lines, looking up only the keys it names."""
-    invoices = restrict_to_keys(sources["invoice"], lines.select("invoice_id").distinct(), ["invoice_id"])
-    customers = restrict_to_keys(
-        sources["store_customer"], invoices.select("customer_id").distinct(), ["customer_id"]
-    )
-    tracks = restrict_to_keys(sources["track"], lines.select("track_id").distinct(), ["track_id"])
-    albums = restrict_to_keys(sources["album"], tracks.select("album_id").distinct(), ["album_id"])
+    """Fact rows of one batch of invoice lines, looking up only the keys it names if they are few."""
+    invoices, customers = _named(sources, lines, "invoice", "invoice_id", "store_customer", "customer_id")
+    tracks, albums = _named(sources, lines, "track", "track_id", "album", "album_id")
     candidate = star.fact_sales(lines, invoices, tracks, albums, customers, created_at)
     return strictly_conformed(candidate, FACT_SALES)
 
