@@ -251,3 +251,25 @@ def test_hash_keys_are_stored_compressed(spark, scratch):
         rows = rows.withColumn("track_id", F.lit(11).cast("bigint"))
     files = [f.removeprefix("file://") for f in scratch.table("link_invoice_track").inputFiles()]
     assert [pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files] == ["ZSTD"] * 2
+
+
+def test_only_pairs_that_name_a_missing_id_are_counted(spark, capsys):
+    from starvault.plans.missing_parents import UNKNOWN_IDS, missing_parents
+
+    made = {hub.name: spark.range(3).select(F.col("id").alias(hub.key), hub_hash("id").alias(hub.hk)) for hub in HUB_BY_NAME.values()}
+    made[UNKNOWN_IDS] = spark.createDataFrame([("hub_track", 7), ("hub_track", 1)], "hub_name string, missing_id bigint").withColumn("missing_hk", hub_hash("missing_id"))
+    for link in LINK_BY_NAME.values():
+        ids = spark.createDataFrame([(1, 1), (1, 7), (2, 7)], "a bigint, b bigint")
+        made[link.name] = ids.select(*[hub_hash(c).alias(hk) for c, (_, hk) in zip("ab", link.parts, strict=True)])
+    found = missing_parents(made.__getitem__)
+    capsys.readouterr()
+    found.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    expected = {("link_invoice_track", "hub_track", 7, 2), ("link_playlist_track", "hub_track", 7, 2)}
+    assert {tuple(r) for r in found.collect()} == expected
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # too many to be sent to every task
+        assert {tuple(r) for r in missing_parents(made.__getitem__).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
