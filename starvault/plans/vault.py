@@ -27,6 +27,7 @@ The loaders that reproduce the original code's behaviour, :func:`append_hub` and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -156,23 +157,38 @@ def _with_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     return rows.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
 
 
-def _dealt(rows: DataFrame, buckets: int | None, keys: list[Column]) -> DataFrame:
-    """``rows`` dealt over tasks as a table with ``buckets`` deals rows with these keys.
+# With its hash keys a row takes about 300 bytes, twice while it is written: some 150 MB for a task.
+ROWS_PER_TASK = 250_000
+
+
+def _tasks(wh: Warehouse, batch: DataFrame, existing: DataFrame | None) -> int | None:
+    """Tasks to deal a batch over: one for each bucket, or several for each when a table's first load is large.
+
+    A task then sorts its rows in memory. Later loads keep to one for each bucket, as the
+    stored rows that they are compared with are.
+    """
+    if not wh.buckets or existing is not None:
+        return wh.buckets
+    return wh.buckets * max(1, math.ceil(batch.count() / (wh.buckets * ROWS_PER_TASK)))
+
+
+def _dealt(rows: DataFrame, tasks: int | None, keys: list[Column]) -> DataFrame:
+    """``rows`` dealt over ``tasks`` as a table with so many buckets deals rows with these keys.
 
     The keys are only worked out to choose a row's task: they do not travel with it. A hash
     key takes several times the space of the ids it is made from.
     """
-    return rows.repartition(buckets, *keys) if buckets else rows.repartition(*keys)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def link_rows(batch: DataFrame, spec: LinkSpec, source: str, buckets: int | None = None) -> DataFrame:
+def link_rows(batch: DataFrame, spec: LinkSpec, source: str, tasks: int | None = None) -> DataFrame:
     """One row per distinct pair of non-null ids, at its first load date.
 
     Pairs are grouped by their link key (which determines the pair), so the rows come
     out partitioned by the key the link table is bucketed and matched on.
     """
     cols = [c for c, _ in spec.parts]
-    present = _dealt(_with_keys(batch.select(*cols, "load_dt"), cols), buckets, [link_hash(cols)])
+    present = _dealt(_with_keys(batch.select(*cols, "load_dt"), cols), tasks, [link_hash(cols)])
     pairs = present.select(link_hash(cols).alias(spec.hk), *cols, "load_dt").groupBy(spec.hk).agg(
         *[F.first(c).alias(c) for c in cols], F.min("load_dt").alias("load_dt")
     )
@@ -186,8 +202,8 @@ def link_rows(batch: DataFrame, spec: LinkSpec, source: str, buckets: int | None
 
 def load_link(wh: Warehouse, spec: LinkSpec, batch: DataFrame, source: str, probe_small: bool = False) -> int:
     """Append the batch's pairs that the link does not hold yet; return rows added."""
-    rows = link_rows(batch, spec, source, wh.buckets)
     existing = wh.read_or_none(spec.name, [spec.hk])
+    rows = link_rows(batch, spec, source, _tasks(wh, batch, existing))
     if existing is not None:
         rows = _unseen(rows, existing, [spec.hk], probe_small)
     return wh.append(rows, spec.name, bucket_by=[spec.hk])
@@ -199,7 +215,7 @@ def load_link(wh: Warehouse, spec: LinkSpec, batch: DataFrame, source: str, prob
 
 
 def satellite_rows(
-    batch: DataFrame, spec: SatSpec, single_date: bool = False, buckets: int | None = None
+    batch: DataFrame, spec: SatSpec, single_date: bool = False, tasks: int | None = None
 ) -> DataFrame:
     """The batch's versions before change detection: one per identity and load date.
 
@@ -221,7 +237,7 @@ def satellite_rows(
     sub_key = [spec.sub_key] if spec.sub_key else []
     needed = dict.fromkeys([*spec.parent_keys, *sub_key, *spec.attributes, "load_dt"])
     present = _with_keys(batch.select(*needed), spec.parent_keys)
-    staged = _dealt(present, buckets, [parent_hash(spec), *map(F.col, sub_key)]).select(
+    staged = _dealt(present, tasks, [parent_hash(spec), *map(F.col, sub_key)]).select(
         parent_hash(spec).alias(spec.parent_hk),
         *sub_key,
         *attrs,
@@ -310,8 +326,8 @@ def load_satellite(
     """
     if refuse_older:
         accept_dates(wh, spec, batch, single_date)
-    versions = satellite_rows(batch, spec, single_date, wh.buckets)
     existing = wh.read_or_none(spec.name, spec.identity)
+    versions = satellite_rows(batch, spec, single_date, _tasks(wh, batch, existing))
     if existing is not None and probe_small:
         small = broadcast_if_small(versions.select(*spec.identity).distinct())
         if small is not None:
@@ -332,7 +348,7 @@ def rebuild_history(wh: Warehouse, spec: SatSpec, states: DataFrame, source: str
     Other keys keep their rows. The table is swapped once its new rows are complete.
     """
     ident = spec.identity
-    versions = satellite_rows(states, spec, buckets=wh.buckets)
+    versions = satellite_rows(states, spec, tasks=wh.buckets)
     existing = wh.table(spec.name)
     touched = versions.select(*ident).distinct()
     earlier = existing.join(touched, ident, "left_semi").join(versions.select(*ident, "load_dt"), [*ident, "load_dt"], "left_anti")

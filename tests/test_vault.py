@@ -273,3 +273,24 @@ def test_only_pairs_that_name_a_missing_id_are_counted(spark, capsys):
         assert {tuple(r) for r in missing_parents(made.__getitem__).collect()} == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_large_first_load_deals_a_bucket_over_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(vault, "ROWS_PER_TASK", 10)
+    lines = spark.range(1000).selectExpr("id AS invoice_line_id", "id div 2 AS invoice_id", "id % 2 AS track_id", "1.00BD AS unit_price", "1L AS quantity")
+    lines = lines.withColumn("load_dt", F.lit(day(1)).cast("timestamp"))
+    for name in ("link_invoice_track", "sat_invoice_line"):
+        assert vault_load.load_target(scratch, name, lines, single_date=True) == 1000
+        assert len(scratch.table(name).inputFiles()) > 5 * scratch.buckets
+        assert vault_load.load_target(scratch, name, lines, single_date=True) == 0
+
+
+def test_a_table_with_sorted_buckets_takes_further_loads(spark, scratch):
+    spec = HUB_BY_NAME["hub_artist"]
+    rows = batch(spark, [(1,), (2,)], "artist_id bigint", day(1))
+    first = vault.hub_rows(rows.where("artist_id = 1"), spec, "test")
+    first.write.bucketBy(scratch.buckets, spec.key).sortBy(spec.key).option("path", scratch.path(spec.name)).saveAsTable(scratch.qualified(spec.name))
+    assert vault.load_hub(scratch, spec, rows, "test") == 1
+    scratch.replace(scratch.table(spec.name), spec.name, [spec.key])
+    assert vault.load_hub(scratch, spec, rows, "test") == 0
+    assert scratch.table(spec.name).count() == 2
