@@ -208,3 +208,15 @@ def test_marts_read_only_the_fact_columns_they_need(spark, tables_dir):
     for line in scans:
         schema = line[line.index("ReadSchema:"):]
         assert "track_id" not in schema and "created_at" not in schema and "total_amount" in schema
+
+
+def test_rows_of_either_version_are_counted_with_their_copies(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    from starvault.jobs import vault_marts
+
+    monkeypatch.setattr(vault_marts, "VAULT_MARTS", ["m"])
+    version = lambda rows: SimpleNamespace(table=lambda _: spark.createDataFrame(rows, "a bigint, b string"))
+    star, vault = version([(1, None), (1, None), (1, None), (2, "x")]), version([(1, None), (3, "y"), (3, "y"), (2, "x")])
+    assert [tuple(r) for r in vault_marts.reconcile(spark, star, vault).collect()] == [("m", 4, 4, 2, 2)]
+    assert [tuple(r) for r in vault_marts.reconcile(spark, version([]), version([])).collect()] == [("m", 0, 0, 0, 0)]
