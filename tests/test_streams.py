@@ -1,6 +1,8 @@
 """Streams over tables split into several files, with restarts, against the batch results."""
 
+import datetime as dt
 import os
+import threading
 
 import pytest
 
@@ -129,3 +131,10 @@ def test_small_files_of_a_table_share_a_batch(spark, tmp_path):
     query = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True).start()
     query.awaitTermination()
     assert sizes == [8]
+
+
+def test_a_batch_of_invoice_lines_is_loaded_into_both_tables_at_once(spark, monkeypatch):
+    both = threading.Barrier(2)
+    for load in ("load_link", "load_satellite"):
+        monkeypatch.setattr(vault_streams.vault, load, lambda *args, **options: both.wait(timeout=30))
+    vault_streams.load_invoice_lines_batch(None, spark.range(1), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
