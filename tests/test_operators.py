@@ -210,6 +210,24 @@ def test_marts_read_only_the_fact_columns_they_need(spark, tables_dir):
         assert "track_id" not in schema and "created_at" not in schema and "total_amount" in schema
 
 
+def _explained(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_sales_are_dealt_by_number_before_they_are_totalled(spark, capsys, monkeypatch):
+    from starvault.plans import marts
+
+    monkeypatch.setattr(marts, "SALES_PER_TASK", 10)
+    columns = "id AS track_id", "id AS artist_id", "current_date() AS invoice_date", "1.00BD AS unit_price", "1L AS quantity"
+    sales = spark.range(570).selectExpr(*columns, "1.00BD AS total_amount")
+    genre = spark.createDataFrame([(1, "Rock")], "genre_id bigint, name string")
+    mart = marts.sales_by_artist(sales, sales.selectExpr("track_id", "1L AS genre_id"), genre, sales.select("artist_id"))
+    assert ", 57), REPARTITION_BY_NUM" in _explained(mart, capsys)
+    assert mart.count() == 570
+
+
 def test_rows_of_either_version_are_counted_with_their_copies(spark, monkeypatch):
     from types import SimpleNamespace
 
