@@ -228,6 +228,18 @@ def test_sales_are_dealt_by_number_before_they_are_totalled(spark, capsys, monke
     assert mart.count() == 570
 
 
+def test_lines_are_dealt_by_number_before_pairs_are_counted(spark, capsys, monkeypatch):
+    from starvault.plans import baskets
+
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
+    lines = spark.range(570).selectExpr("id div 2 AS invoice_id", "if(id % 2 = 0, 1, id) AS track_id")
+    pairs = baskets.bought_together(lines, lines.select("track_id"))
+    plan = _explained(pairs, capsys)
+    assert ", 57), REPARTITION_BY_NUM" in plan
+    assert "_salt" in plan  # half of the lines are of track 1
+    assert pairs.count() == 294
+
+
 def test_rows_of_either_version_are_counted_with_their_copies(spark, monkeypatch):
     from types import SimpleNamespace
 
