@@ -19,6 +19,7 @@ from starvault.llm.frames import least_drawn, saved
 from starvault.llm.words import Hasher, mixed, texts, windows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echoes", "n_upper", "n_marks")
+_COUNTED = ",".join(f"{c}:bigint" for c in COUNTS)
 _BYTES = {
     "n_symbols": b"#*$%&|<>",
     "n_upper": bytes(range(ord("A"), ord("Z") + 1)),
@@ -41,7 +42,7 @@ def rule_statistics(text: Column | str) -> Column:
     words in eight-word passages that occur twice or more in the text; n_echoes: words equal to
     the one before; n_upper and n_marks: A-Z and ``[!?]``.
     """
-    return F.arrow_udf(_count, "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">")(text)
+    return F.arrow_udf(_count, f"struct<{_COUNTED}>")(text)
 
 
 def _count(column: pa.Array) -> pa.Array:
@@ -90,10 +91,11 @@ def fails_rules() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def _features() -> list[Column]:
-    """Shares that don't depend on a text's length; some ordinary words added to each keep short texts near the rest."""
-    chars, words = F.col("word_chars") + 250, F.col("n_words") + 50
-    return [F.col("n_symbols") / chars, F.col("n_upper") / chars, F.col("n_marks") / chars, chars / words, F.col("n_echoes") / words]
+def _features(counts: np.ndarray) -> np.ndarray:
+    """Of rows of COUNTS, shares that don't depend on a text's length; some ordinary words added to each keep short texts near the rest."""
+    n = dict(zip(COUNTS, counts.T, strict=True))
+    chars, words = n["word_chars"] + 250, n["n_words"] + 50
+    return np.stack([n["n_symbols"] / chars, n["n_upper"] / chars, n["n_marks"] / chars, chars / words, n["n_echoes"] / words], axis=1)
 
 
 @dataclass
@@ -167,7 +169,7 @@ class QualityModel:
         """
         passing = stats.where(~fails_rules())
         drawn = least_drawn(passing, F.xxhash64("doc_id", F.lit(seed)), trees * tree_rows)
-        sample = np.array([r[0] for r in drawn.select(F.array(*_features())).collect()])
+        sample = _features(np.array(drawn.select(*COUNTS).collect(), np.int64).reshape(-1, len(COUNTS)))
         model = cls(IsolationForest.grown(sample, min(trees, len(sample)), seed) if len(sample) else None, 1.0)
         if labels is not None:
             good = labels.where("quality = 1").select("doc_id").distinct()
@@ -181,12 +183,30 @@ class QualityModel:
                 above += b["count"]
         return model
 
+    def _score(self, counts: pa.Array) -> pa.Array:
+        if self.forest is None:
+            return pa.array(np.zeros(len(counts)))
+        return pa.array(self.forest.score(_features(np.stack([c.to_numpy(zero_copy_only=False) for c in counts.flatten()], axis=1))))
+
     def anomaly(self) -> Column:
         """The anomaly score of a row with COUNTS."""
-        if self.forest is None:
-            return F.lit(0.0)
-        score = lambda x: pa.array(self.forest.score(x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)))
-        return F.round(F.arrow_udf(score, "double")(F.array(*_features())), 3)
+        return F.round(F.arrow_udf(self._score, "double")(F.struct(*COUNTS)), 3)
+
+    def looked_at(self, text: Column | str) -> Column:
+        """COUNTS of a whole text and its ``score``, as a struct.
+
+        Both come from one function, since a task keeps a Python process for each that it calls in turn.
+        """
+
+        def look(column: pa.Array) -> pa.Array:
+            counts = _count(column)
+            return pa.StructArray.from_arrays([*counts.flatten(), self._score(counts)], [*COUNTS, "score"])
+
+        return F.arrow_udf(look, f"struct<{_COUNTED},score:double>")(text)
+
+    def passes(self) -> Column:
+        """Whether a row with COUNTS and ``score`` is good."""
+        return ~fails_rules() & (F.round("score", 3) <= self.limit)
 
 
 def _statistics(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -207,8 +227,8 @@ def judged(docs: DataFrame, labels: DataFrame | None, *, text: str = "text", key
 def good_documents(docs: DataFrame, labels: DataFrame | None, *, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows that are kept, with all their columns; texts are looked at again instead of being moved."""
     model = QualityModel.fitted(_statistics(docs, text, key), labels)
-    looked_at = docs.select(F.struct("*").alias("row"), rule_statistics(text).alias("s")).select("row", "s.*")
-    return looked_at.where(~fails_rules()).where(model.anomaly() <= model.limit).select("row.*")
+    looked_at = docs.select(F.struct("*").alias("row"), model.looked_at(text).alias("s")).select("row", "s.*")
+    return looked_at.where(model.passes()).select("row.*")
 
 
 def quality_report(docs: DataFrame, labels: DataFrame | None) -> DataFrame:

@@ -84,6 +84,11 @@ def test_rule_statistics_match_a_plain_count(docs, rows, spark):
     assert quality_rules.good_documents(docs, labels).count() == sum(r.kept for r in got.values())
 
 
+def test_good_documents_look_at_a_text_in_one_python_process(docs, spark, capsys):
+    quality_rules.good_documents(docs, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_repeated_passages_match_a_plain_search(docs, rows, hot, monkeypatch):
     if hot:  # every shared anchor takes the way of frequent ones
