@@ -228,6 +228,22 @@ def test_sales_are_dealt_by_number_before_they_are_totalled(spark, capsys, monke
     assert mart.count() == 570
 
 
+def test_sales_per_artist_are_totalled_once_and_a_hot_track_is_dealt(spark, capsys):
+    from starvault.plans import marts
+
+    columns = "if(id % 2 = 0, 1, id) AS track_id", "id % 3 AS artist_id", "current_date() AS invoice_date"
+    sales = spark.range(600).selectExpr(*columns, "1.50BD AS unit_price", "2L AS quantity", "3.00BD AS total_amount")
+    genre = spark.createDataFrame([(0, "Rock"), (1, "Rock"), (2, "Jazz")], "genre_id bigint, name string")
+    track = spark.range(600).selectExpr("id AS track_id", "id % 3 AS genre_id")
+    mart = marts.sales_by_artist(sales, track, genre, spark.range(2).toDF("artist_id"))
+    plan = _explained(mart, capsys)
+    assert "_salt" in plan
+    totals = [line for line in plan.splitlines() if "Aggregate(" in line and "sum(" in line]
+    assert len(totals) == 2 and all("genre_name" in line for line in totals)  # in the task and at its end
+    assert {(r.artist_name, r.genre_name, str(r.avg_price_track), int(r.revenue), int(r.quantity)) for r in mart.collect()} == {
+        ("0", "Rock", "1.50", 600, 400), ("1", "Rock", "1.50", 600, 400)}
+
+
 def test_lines_are_dealt_by_number_before_pairs_are_counted(spark, capsys, monkeypatch):
     from starvault.plans import baskets
 
