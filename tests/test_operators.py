@@ -244,6 +244,30 @@ def test_sales_per_artist_are_totalled_once_and_a_hot_track_is_dealt(spark, caps
         ("0", "Rock", "1.50", 600, 400), ("1", "Rock", "1.50", 600, 400)}
 
 
+def test_revenue_check_builds_its_marts_side_by_side(spark):
+    import threading
+
+    from starvault.jobs.star_refresh import StarRefresh, fact_revenue_reconcile
+
+    all_there = threading.Barrier(5, timeout=20)
+
+    class Waiting(StarRefresh):
+        """Each mart is done only when all five have begun."""
+
+        def publish(self, name):
+            if name.startswith("mart_") and name not in self.published:
+                all_there.wait()
+            self.published[name] = 1
+            return 1
+
+        def table(self, name):
+            self.publish(name)
+            return spark.range(1).selectExpr("2.00BD AS total_amount", "2.00BD AS revenue", "4.00BD AS revenue_amount")
+
+    got = {r.mart_name: r.matches for r in fact_revenue_reconcile(Waiting(spark, None, None)).collect()}
+    assert len(got) == 5 and [m for m, same in got.items() if not same] == ["mart_sales_by_employee", "mart_sales_by_employee_corrected"]
+
+
 def test_lines_are_dealt_by_number_before_pairs_are_counted(spark, capsys, monkeypatch):
     from starvault.plans import baskets
 
