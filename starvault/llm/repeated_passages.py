@@ -29,6 +29,7 @@ GRAM = 18  # bytes of an anchor
 REACH = LENGTH - GRAM  # bytes that a string may have on either side of its anchor
 COLUMNS = 2 * REACH + GRAM
 _BATCH = 100_000  # rows sorted at once, or one anchor's if they are more
+_ALIGNED = 5_000  # rows put into columns at once: a byte's place takes much more memory than the byte
 _HOT_PARTS = 64  # tasks over which a very frequent anchor is dealt
 
 
@@ -121,8 +122,11 @@ def repeated_strings(group: np.ndarray, doc: np.ndarray, lead: np.ndarray, size:
     """
     n = len(group)
     symbols, left = np.zeros((COLUMNS, n), np.uint8), REACH - lead
-    row = np.repeat(np.arange(n), size)
-    symbols[np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size) + left[row], row] = data
+    begin = np.concatenate([[0], np.cumsum(size)])
+    for low in range(0, n, _ALIGNED):
+        high = min(low + _ALIGNED, n)
+        row = np.repeat(np.arange(low, high), size[low:high])
+        symbols[np.arange(begin[low], begin[high]) - begin[row] + left[row], row] = data[begin[low] : begin[high]]
     last = left + size - LENGTH  # column of the last string's start
     order, common, found = np.arange(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
     for column in range(COLUMNS - 1, -1, -1):
@@ -179,16 +183,18 @@ def _cut(text: Column | str, found: Column | str, copy: Column | str) -> Column:
     """Counts and the digest of what is left of a text."""
 
     def cut(column: pa.Array, found: pa.Array, copy: pa.Array) -> pa.Array:
-        out = []
-        for value, strings, again in zip(column.cast(pa.binary()), found.to_pylist(), copy.to_pylist(), strict=True):
+        out, low = [], 0
+        each = found.flatten()  # a text may have thousands, so they stay numbers in arrays
+        begin, strings = each.field("start").to_numpy(), each.field("strings").to_numpy()
+        for value, n, again in zip(column.cast(pa.binary()), found.value_lengths().fill_null(0).to_pylist(), copy.to_pylist(), strict=True):
             data = np.frombuffer(value.as_py() or b"", np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
             if again and len(data) >= LENGTH:
                 edges[0] += 1
-            if strings:
-                mask = np.array([s["strings"] for s in strings], np.int64)[:, None] >> np.arange(REACH + 1) & 1
-                at, k = np.nonzero(mask)
-                starts = np.array([s["start"] for s in strings], np.int64)[at] + k
+            if n:
+                at, k = np.nonzero(strings[low : low + n, None] >> np.arange(REACH + 1) & 1)
+                starts = begin[low : low + n][at] + k
+                low += n
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + LENGTH, -1)
             gone = np.cumsum(edges[:-1]) > 0

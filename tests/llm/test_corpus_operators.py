@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from starvault.llm import license_scan, near_duplicates, quality_rules, repeated_passages, secret_scan, sequence_packing, sharding, toxicity
@@ -106,6 +108,18 @@ def test_repeated_passages_match_a_plain_search(docs, rows, hot, monkeypatch):
         assert (got[k].n_bytes, got[k].n_removed, got[k].n_spans, got[k].kept_sha256) == (len(t), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(left).hexdigest())
 
 
+def test_aligning_many_passages_takes_little_more_memory_than_their_bytes():
+    n, width = 50_000, repeated_passages.COLUMNS
+    data = np.random.default_rng(1).integers(97, 123, n * width, np.uint8)
+    each = np.arange(n)
+    tracemalloc.start()
+    found = repeated_passages.repeated_strings(each // 2, each, np.full(n, repeated_passages.REACH), np.full(n, width), data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not found.any()
+    assert peak < 6 * len(data)
+
+
 def test_shards_are_even_and_slots_have_no_gaps(docs, rows):
     found = sharding.sharded(docs, 4, rows_per_range=8).collect()
     sizes, slots = collections.Counter(), collections.defaultdict(list)
