@@ -27,6 +27,7 @@ SIDE = 8  # groups in each collection: 64 tables
 GROUP = 2  # minhashes in a group
 MOST_BITS = 30  # of 128 in which two sketches may differ; sets at the threshold differ in more with a chance of 0.02 %
 _PAIRS = 256  # whose sets are held at once while they are compared
+_COMPARED = 1_000  # pairs that a task compares, about; fewer if cores would stand idle
 _random = np.random.default_rng(20)
 _TURN = _random.integers(1, 1 << 63, (2 * SIDE * GROUP, 2), np.uint64) | np.uint64(1)
 
@@ -90,10 +91,11 @@ def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar; ``rows``: node, text."""
+    """The pairs (a, b) whose full sets are similar, saved; ``pairs`` are saved too; ``rows``: node, text."""
     with_a = pairs.join(rows.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(rows.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.where(F.arrow_udf(_alike, "boolean")("text_a", "text_b")).select("a", "b")
+    alike = with_both.where(F.arrow_udf(_alike, "boolean")("text_a", "text_b")).select("a", "b")
+    return saved(alike, "confirmed", pairs.count(), _COMPARED)
 
 
 def _shingles(column: pa.Array) -> pa.Array:
@@ -140,22 +142,23 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
     sketches = saved(rows.select("doc_id", F.arrow_udf(_sketch, "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,groups:array<bigint>,bits_a:bigint,bits_b:bigint>")("text").alias("s")).select("doc_id", "s.*"), "sketches")
     # Documents with equal sets stand as one node, named by the smallest key.
     same = ["set_a", "set_b", "n_shingles"]
-    nodes = saved(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("groups", "bits_a", "bits_b"))).where("node is not null"), "nodes")
+    nodes = saved(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("groups", "bits_a", "bits_b"))).where("node is not null"), "nodes", sketches.count())
 
     side = lambda k: F.slice("groups", k * SIDE + 1, SIDE)
     tables = F.flatten(F.transform(side(0), lambda a, i: F.transform(side(1), lambda b, j: F.xxhash64(a, b, i * SIDE + j))))
     keys = nodes.select("node", "bits_a", "bits_b", F.explode(tables).alias("bucket"))
     met = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = saved(keys.join(met, "bucket"), "buckets")
+    shared = saved(keys.join(met, "bucket"), "buckets", nodes.count() * SIDE * SIDE)
+    places = shared.count()
     central = shared.groupBy("node").agg(F.sum("members").alias("meets"))
     hubs = shared.join(central, "node").groupBy("bucket").agg(F.max_by(F.struct("node", "bits_a", "bits_b"), F.struct("meets", -F.col("node"))).alias("hub"))
     ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     near = lambda x, y: sum(F.bit_count(F.col(f"{x}{c}").bitwiseXOR(F.col(f"{y}{c}"))) for c in ("bits_a", "bits_b")) <= MOST_BITS
-    tried = saved(shared.join(hubs, "bucket").where("node <> hub.node").where(near("", "hub.")).select(*ordered("node", "hub.node")).distinct(), "hub-pairs")
+    tried = saved(shared.join(hubs, "bucket").where("node <> hub.node").where(near("", "hub.")).select(*ordered("node", "hub.node")).distinct(), "hub-pairs", places)
 
     involved = rows.withColumnRenamed("doc_id", "node").join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     involved = saved(involved, "candidates")
-    links = saved(_confirmed(tried, involved), "confirmed")
+    links = _confirmed(tried, involved)
     groups = components(links)
 
     # Buckets whose members are still in different groups get other hubs, until a round links nothing:
@@ -165,8 +168,8 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
         hub = F.min_by(F.struct("node", "component", "bits_a", "bits_b"), F.xxhash64("bucket", "node", F.lit(turn)))
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub.alias("hub")).where("low < high")
         rest = placed.join(split.select("bucket", "hub"), "bucket").where("component <> hub.component").where(near("", "hub."))
-        rest = saved(rest.select(*ordered("node", "hub.node")).distinct().join(tried, ["a", "b"], "left_anti"), "hub-pairs")
-        more = saved(_confirmed(rest, involved), "confirmed")
+        rest = saved(rest.select(*ordered("node", "hub.node")).distinct().join(tried, ["a", "b"], "left_anti"), "hub-pairs", places)
+        more = _confirmed(rest, involved)
         tried = tried.unionByName(rest)
         if not more.limit(1).count():
             break
@@ -176,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
     # A hub may be none of a member's few partners, so what is still apart is compared exactly.
     apart = placed.join(split, "bucket", "left_semi").select("node", "component").distinct().join(involved, "node")
     rest = saved(_possible_pairs(apart).join(tried, ["a", "b"], "left_anti"), "possible-pairs")
-    more = saved(_confirmed(rest, involved), "confirmed")
+    more = _confirmed(rest, involved)
     if more.limit(1).count():
         groups = components(links.unionByName(more))
 

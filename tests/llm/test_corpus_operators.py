@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from starvault.llm import license_scan, near_duplicates, quality_rules, repeated_passages, secret_scan, sequence_packing, sharding, toxicity
 from starvault.llm.decontamination import overlapping, without_benchmark
+from starvault.llm.frames import saved
 from starvault.llm.token_rollups import TokenRollup
 from starvault.session import new_run_folder
 
@@ -120,6 +121,14 @@ def test_aligning_many_passages_takes_little_more_memory_than_their_bytes():
     assert peak < 6 * len(data)
 
 
+def test_few_rows_are_saved_in_few_files(spark):
+    many = spark.range(1000).repartition(100)
+    few = saved(many, "few", rows=1000)
+    assert few.count() == 1000
+    assert len(few.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert len(saved(many, "dealt", rows=1000, per_task=20).inputFiles()) == 50
+
+
 def test_shards_are_even_and_slots_have_no_gaps(docs, rows):
     found = sharding.sharded(docs, 4, rows_per_range=8).collect()
     sizes, slots = collections.Counter(), collections.defaultdict(list)
