@@ -185,6 +185,44 @@ def test_a_hot_key_is_dealt_over_salts_in_one_join(spark):
         assert "_salt" in _plan(split) and _plan(split).count("Join") == _plan(plain).count("Join")
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_a_lookup_gets_more_tasks_as_rows_grow(spark, capsys, hot):
+    from starvault.plans.lookups import skew_aware_join
+
+    big = spark.range(570).selectExpr(f"if({hot} and id % 5 = 0, 3, id) AS k", "id")
+    big = big.union(spark.createDataFrame([(None, -1), (None, -1), (7, 7)], "k bigint, id bigint"))
+    small = spark.range(0, 600, 3).selectExpr("nullif(id, 6) AS k", "id * 10 AS v")
+    joined = lambda: skew_aware_join(big, small, "k", per_task=10)
+    assert oracle.normalise(joined().collect()) == oracle.normalise(big.join(small, "k").collect())
+    if not hot:  # rows stay where they are when the lookup is small enough to be sent to them
+        assert "ENSURE_REQUIREMENTS" not in _explained(joined(), capsys)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = [line for line in _explained(joined(), capsys).splitlines() if "Exchange hashpartitioning(k" in line]
+        assert len(shuffles) == 2 and all(", 58)" in line for line in shuffles)
+        assert oracle.normalise(joined().collect()) == oracle.normalise(big.join(small, "k").collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_joins_of_the_fact_get_more_tasks_as_lines_grow(spark, capsys, monkeypatch):
+    from starvault.plans import star
+
+    monkeypatch.setattr(star, "JOINED_PER_TASK", 10)
+    lines = spark.range(570).selectExpr("id AS invoice_line_id", "id AS invoice_id", "id AS track_id", "1.00BD AS unit_price", "1 AS quantity")
+    invoice = spark.range(570).selectExpr("id AS invoice_id", "id AS customer_id", "current_timestamp() AS invoice_date")
+    track, album = spark.range(570).selectExpr("id AS track_id", "id AS album_id"), spark.range(570).selectExpr("id AS album_id", "id AS artist_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_sales(lines, invoice, track, album, spark.range(570).selectExpr("id AS customer_id", "1L AS support_rep_id"))
+        plan = _explained(fact, capsys)
+        for key in ("invoice_id", "track_id", "customer_id"):
+            assert [line for line in plan.splitlines() if f"hashpartitioning({key}#" in line and ", 57)" in line]
+        assert fact.count() == 570
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_replaying_an_older_day_is_refused(spark, tables_dir):
     from starvault.plans.vault import StaleSnapshot
 
