job_star_refresh: deal keys over tasks before looking for repeated ones

Symptom: job_star_refresh spilled 525 MB to disk over 17.6 million invoice lines (0.32 GB of tables, 12 shuffle partitions, 6 cores, 1 GB of memory for sorting and totals).
Evidence: 517 MB of it came from the check for repeated keys after each write. Every task that reads the table counted its keys before the shuffle, but keys of a good table are unique, so that held millions of counts and left no fewer rows to shuffle.
Fix: with more than 500,000 keys for each shuffle partition, the keys are dealt over enough tasks first and counted only there. Smaller tables are checked as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1336 -> 1400 s, shuffle 4.73 -> 4.73 GB, spill 0.12 -> 0.06 GB, read 2.22 -> 2.38 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1116 -> 1116 MB; at 6 GB of input CPU 6274 -> 6127 s, shuffle 31.06 -> 32.24 GB, spill 4.15 -> 0.19 GB, read 14.27 -> 15.50 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 1485 -> 881 MB.

@@ -15,6 +15,7 @@ grouping of the key columns only.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,13 +61,22 @@ def row_rules(spec: TableSpec, df: DataFrame) -> list[Rule]:
     return rules
 
 
-def duplicate_key_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+# Keys that a task counts at once. Nearly all are unique, so its counts take as much memory as its keys.
+KEYS_PER_TASK = 500_000
+
+
+def duplicate_key_rows(df: DataFrame, key: tuple[str, ...], rows: int = 0) -> DataFrame:
     """One row, one column ``n``: rows whose key value occurs on more than one row.
 
-    Grouping reads only the key columns; partial aggregation keeps a hot key from
-    landing whole in one task.
+    Grouping reads only the key columns. ``rows`` is their number, where it is known. Many keys are
+    dealt over the tasks first and counted there, since counts of unique keys are no fewer than the
+    keys; a key on very many rows still takes one count.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    keys = df.select(*key)
+    tasks = math.ceil(rows / KEYS_PER_TASK)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        keys = keys.repartition(tasks, *key)
+    counts = keys.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -135,7 +135,7 @@ class Warehouse:
         counts = [(r.rule, r.column, int(observed[f"r{i}"])) for i, r in enumerate(rules)]
         if spec.key:
             written = self.spark.read.format(self.format).load(location)
-            dup = duplicate_key_rows(written, spec.key).first()["n"]
+            dup = duplicate_key_rows(written, spec.key, int(observed["rows"])).first()["n"]
             counts.insert(0, ("primary_key", ",".join(spec.key), int(dup)))
         if any(n for _, _, n in counts):
             raise ContractViolation(name, counts)

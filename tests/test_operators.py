@@ -282,6 +282,19 @@ def test_sales_per_artist_are_totalled_once_and_a_hot_track_is_dealt(spark, caps
         ("0", "Rock", "1.50", 600, 400), ("1", "Rock", "1.50", 600, 400)}
 
 
+def test_many_keys_are_dealt_before_they_are_counted(spark, capsys, monkeypatch):
+    from starvault.operators import contracts
+
+    monkeypatch.setattr(contracts, "KEYS_PER_TASK", 10)
+    keys = spark.range(560).selectExpr("id AS a", "string(id) AS b")
+    keys = keys.union(spark.createDataFrame([(1, "1"), (None, "x"), (None, "x"), (None, None), (3, None)], "a bigint, b string"))
+    many, few = (contracts.duplicate_key_rows(keys, ("a", "b"), n) for n in (565, 0))
+    assert many.first()["n"] == few.first()["n"] == 4
+    plan = _explained(many, capsys)
+    dealt = plan.index(", 57), REPARTITION_BY_NUM")
+    assert "keys=[a" in plan[:dealt] and "keys=[a" not in plan[dealt:]  # counted only after the shuffle
+
+
 def test_revenue_check_builds_its_marts_side_by_side(spark):
     import threading
 
