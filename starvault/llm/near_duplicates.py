@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from starvault.llm.components import components
 from starvault.llm.frames import saved
 from starvault.llm.words import Hasher, mixed, texts, windows
+from starvault.plans.lookups import tasks_for
 
 SHINGLE = 5  # words
 SIMILAR = 75  # per cent of the union that two sets must share
@@ -27,6 +28,7 @@ SIDE = 8  # groups in each collection: 64 tables
 GROUP = 2  # minhashes in a group
 MOST_BITS = 30  # of 128 in which two sketches may differ; sets at the threshold differ in more with a chance of 0.02 %
 _PAIRS = 256  # whose sets are held at once while they are compared
+_KEYS = 500_000  # that a task counts, about
 _COMPARED = 1_000  # pairs that a task compares, about; fewer if cores would stand idle
 _random = np.random.default_rng(20)
 _TURN = _random.integers(1, 1 << 63, (2 * SIDE * GROUP, 2), np.uint64) | np.uint64(1)
@@ -130,6 +132,17 @@ def _possible_pairs(apart: DataFrame) -> DataFrame:
     return one.join(other, met & enough).select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each node's buckets that hold other nodes too, with their number of members and the node's bits."""
+    side = lambda k: F.slice("groups", k * SIDE + 1, SIDE)
+    tables = F.flatten(F.transform(side(0), lambda a, i: F.transform(side(1), lambda b, j: F.xxhash64(a, b, i * SIDE + j))))
+    # Most buckets hold one node. So keys go without the bits, in one shuffle for both the count and the join;
+    # an inner join with the bits would filter only one of the two, and they would be shuffled twice.
+    keys = nodes.select("node", F.explode(tables).alias("bucket")).repartition(tasks_for(nodes, _KEYS // SIDE**2), "bucket")
+    met = keys.groupBy("bucket").agg(F.count("node").alias("members")).where("members > 1")
+    return keys.join(met.hint("shuffle_hash"), "bucket").join(nodes.select("node", "bits_a", "bits_b"), "node", "left")
+
+
 def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Each row's key, ``n_shingles``, ``component_id`` and ``kept`` (true for the smallest key of its group).
 
@@ -144,11 +157,7 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
     same = ["set_a", "set_b", "n_shingles"]
     nodes = saved(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("groups", "bits_a", "bits_b"))).where("node is not null"), "nodes", sketches.count())
 
-    side = lambda k: F.slice("groups", k * SIDE + 1, SIDE)
-    tables = F.flatten(F.transform(side(0), lambda a, i: F.transform(side(1), lambda b, j: F.xxhash64(a, b, i * SIDE + j))))
-    keys = nodes.select("node", "bits_a", "bits_b", F.explode(tables).alias("bucket"))
-    met = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = saved(keys.join(met, "bucket"), "buckets", nodes.count() * SIDE * SIDE)
+    shared = saved(_shared_buckets(nodes), "buckets", nodes.count() * SIDE * SIDE)
     places = shared.count()
     central = shared.groupBy("node").agg(F.sum("members").alias("meets"))
     hubs = shared.join(central, "node").groupBy("bucket").agg(F.max_by(F.struct("node", "bits_a", "bits_b"), F.struct("meets", -F.col("node"))).alias("hub"))

@@ -153,6 +153,22 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     assert {k: (r.n_shingles, r.component_id) for k, r in got.items()} == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_bucket_keys_are_shuffled_once(spark, capsys):
+    size = near_duplicates.SIDE
+    # Nodes 0 and 1 share one group on either side, 2 and 3 only on one side, and 4 and 5 share all.
+    groups = [[100 * k + i for i in range(2 * size)] for k in range(6)]
+    groups[1][0], groups[1][size + 1], groups[3][0], groups[5] = groups[0][0], groups[0][size + 1], groups[2][0], groups[4]
+    nodes = saved(spark.createDataFrame([(k, g, k, -k) for k, g in enumerate(groups)], "node bigint, groups array<bigint>, bits_a bigint, bits_b bigint"), "nodes")
+    shared = near_duplicates._shared_buckets(nodes)
+    found = shared.collect()
+    assert collections.Counter((r.node, r.members, r.bits_a, r.bits_b) for r in found) == {(0, 2, 0, 0): 1, (1, 2, 1, -1): 1, (4, 2, 4, -4): size**2, (5, 2, 5, -5): size**2}
+    assert set(collections.Counter(r.bucket for r in found).values()) == {2}
+    capsys.readouterr()
+    shared.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and plan.count("Generate explode") == 1
+
+
 def test_few_near_duplicates_among_many_pages_of_one_template_are_linked(spark):
     words = lambda name, n: " ".join(f"{name}.{i}" for i in range(n))
     # Any two pages share 74 % of the union; the first ten also share five words two by two, which makes 76 %.
