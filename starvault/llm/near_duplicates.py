@@ -11,7 +11,7 @@ only pairs that cannot be similar enough. Verified links make the groups.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +35,27 @@ _TURN = _random.integers(1, 1 << 63, (2 * SIDE * GROUP, 2), np.uint64) | np.uint
 
 
 def shingle_sets(column: pa.Array):
-    """Slice by slice: the distinct hashed shingles of its texts, text by text, and each text's first place (and the end)."""
+    """Slice by slice: the distinct hashed shingles of its texts, text by text in ascending order, and each text's first place (and the end)."""
     for batch in texts(column):
         batch = batch.lower()
         starts, ends, first = batch.words()
         words = Hasher(batch.data).spans(starts, ends)
         hashes, _, owner = windows(words, first, SHINGLE)
         length = np.diff(first)
-        for i in np.flatnonzero((length > 0) & (length < SHINGLE)):  # the whole sequence is the one shingle
-            whole = np.uint64(length[i])
-            for w in words[first[i] : first[i + 1]]:
-                whole = mixed(np.array([whole ^ w]), 3)[0]
-            hashes, owner = np.append(hashes, whole), np.append(owner, i)
-        _, keep = np.unique(mixed(hashes ^ mixed(owner.astype(np.uint64), 5)), return_index=True)
-        keep = keep[np.argsort(owner[keep], kind="stable")]
-        yield hashes[keep], np.searchsorted(owner[keep], np.arange(len(batch) + 1))
+        short = np.flatnonzero((length > 0) & (length < SHINGLE))
+        whole = length[short].astype(np.uint64)  # the whole sequence is the one shingle
+        for k in range(SHINGLE - 1):
+            more = length[short] > k
+            whole[more] = mixed(whole[more] ^ words[first[short[more]] + k], 3)
+        places = np.searchsorted(owner, short)
+        hashes, owner = np.insert(hashes, places, whole), np.insert(owner, places, short)
+        # Texts are sorted one by one: that is much cheaper than one sort of all their shingles with their texts.
+        begins = np.searchsorted(owner, np.arange(len(batch) + 1))
+        for low, high in pairwise(begins):
+            hashes[low:high].sort()
+        new = np.diff(hashes, prepend=np.uint64(0)) != 0
+        new[begins[:-1][np.diff(begins) > 0]] = True
+        yield hashes[new], np.searchsorted(owner[new], np.arange(len(batch) + 1))
 
 
 def _sketch(column: pa.Array) -> pa.Array:
@@ -66,12 +72,9 @@ def _sketch(column: pa.Array) -> pa.Array:
                 group[full, k // GROUP] = mixed(group[full, k // GROUP] ^ least, k)
         # One bit for each of 128 bins, of the least shingle in it; equal in about (1 + J) / 2 of them.
         bin_ = np.repeat(np.arange(len(first) - 1), np.diff(first)) * 128 + (mixed(sets, 21) >> np.uint64(57)).astype(np.int64)
-        order = np.argsort(bin_, kind="stable")
-        begins = np.flatnonzero(np.diff(bin_[order], prepend=-1))
-        flags = np.zeros((len(first) - 1) * 128, np.uint8)
-        if len(begins):
-            flags[bin_[order][begins]] = np.minimum.reduceat(mixed(sets, 22)[order], begins) & np.uint64(1)
-        bits.append(np.packbits(flags).view(np.int64).reshape(-1, 2))
+        least = np.full((len(first) - 1) * 128, (1 << 64) - 2, np.uint64)  # even: the bit of an empty bin is 0
+        np.minimum.at(least, bin_, mixed(sets, 22))
+        bits.append(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64).reshape(-1, 2))
         sizes.append(np.diff(first))
         digests.append((sums[:, first[1:]] - sums[:, first[:-1]]).T)
         groups.append(group)

@@ -9,6 +9,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from starvault.llm import license_scan, near_duplicates, quality_rules, repeated_passages, secret_scan, sequence_packing, sharding, toxicity
@@ -169,6 +170,14 @@ def test_bucket_keys_are_shuffled_once(spark, capsys):
     assert "ReusedExchange" in plan and plan.count("Generate explode") == 1
 
 
+def test_shingle_sets_are_distinct_and_sorted():
+    texts = ["a b c d e f a b c d e", "x", "", "A b C d e", None, "x  y", "a b c d e g", "y x", " ", "x"]
+    sets = [s[f[i] : f[i + 1]].tolist() for s, f in near_duplicates.shingle_sets(pa.array(texts)) for i in range(len(f) - 1)]
+    assert [len(s) for s in sets] == [6, 1, 0, 1, 0, 1, 2, 1, 0, 1]
+    assert all(s == sorted(set(s)) for s in sets)
+    assert sets[3][0] in sets[0] and sets[3][0] in sets[6] and sets[1] == sets[9] and sets[5] != sets[7]
+
+
 def test_few_near_duplicates_among_many_pages_of_one_template_are_linked(spark):
     words = lambda name, n: " ".join(f"{name}.{i}" for i in range(n))
     # Any two pages share 74 % of the union; the first ten also share five words two by two, which makes 76 %.
